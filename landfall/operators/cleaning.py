@@ -95,16 +95,18 @@ def add_calendar(df: DataFrame, ts_col: str = "trading_datetime") -> DataFrame:
 
 
 def clean_feed(rows: DataFrame, sentinel_value: float = 1.0, sentinel_broker: str = "A",
-               carry: list[str] = ()) -> DataFrame:
+               carry: list[str] = (), keep_row_no: bool = False, extra_key: list[str] = ()) -> DataFrame:
     """Transform stage over unpacked rows (``archive, row_no, id, date, source, measures``).
 
     Drops null ids and sentinels, renames, parses dates, drops null keys and keeps
     the first row in file order of each (broker, stock_id, trading_datetime). The
     ``date`` column may already be a timestamp (rows from the archive reader) or
-    text (rows from a table). ``carry`` names extra lineage columns kept as they are.
-    Cleaning the output again changes nothing.
+    text (rows from a table). ``carry`` names extra lineage columns kept as they are;
+    ``extra_key`` adds columns to the deduplication key (to clean batches side by
+    side). Cleaning the output again changes nothing.
     """
     carry = list(carry)
+    key = [*FEED_KEY, *[k for k in extra_key if k not in FEED_KEY]]
     date_col = F.col("date")
     ts = date_col if dict(rows.dtypes)["date"] == "timestamp" else parse_feed_date(date_col)
     staged = (
@@ -122,10 +124,11 @@ def clean_feed(rows: DataFrame, sentinel_value: float = 1.0, sentinel_broker: st
         )
         .dropna(how="any", subset=FEED_KEY)
     )
-    first = keep_first(staged, FEED_KEY, ["meta_filename", "row_no"])
+    first = keep_first(staged, key, ["meta_filename", "row_no"])
     return (
         first.withColumns(calendar_columns("trading_datetime"))
-        .select(*FEED_KEY, *MEASURES, *CALENDAR_COLUMNS, *carry, "meta_filename")
+        .select(*FEED_KEY, *MEASURES, *CALENDAR_COLUMNS, *carry, "meta_filename",
+                *(["row_no"] if keep_row_no else []))
     )
 
 

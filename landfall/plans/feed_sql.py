@@ -189,3 +189,50 @@ SELECT broker, stock_id, min(trading_datetime) AS run_start, max(trading_datetim
 FROM r WHERE measure_one IS NOT NULL AND measure_two IS NOT NULL
 GROUP BY broker, stock_id, run HAVING count(*) >= 3
 """
+
+DROP_BLANK_ID_SQL = "SELECT * FROM loan_rows WHERE id IS NOT NULL"
+
+DROP_SENTINEL_SQL = """
+SELECT * FROM loan_rows
+WHERE NOT (measure_one IS NOT DISTINCT FROM 1.0 AND source IS NOT DISTINCT FROM 'A')
+"""
+
+DROP_NULL_KEYS_SQL = _RENAMED + """
+SELECT * FROM renamed WHERE broker IS NOT NULL AND stock_id IS NOT NULL AND trading_datetime IS NOT NULL
+"""
+
+CALENDAR_FEATURES_SQL = """
+WITH d AS (
+  SELECT archive, row_no, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                               THEN try_strptime(date, '%Y-%m-%d') END AS ts
+  FROM loan_rows)
+SELECT archive, row_no, CAST(year(ts) AS INTEGER) AS stats__year, CAST(month(ts) AS INTEGER) AS stats__month,
+       CAST(day(ts) AS INTEGER) AS stats__day, CAST(isodow(ts) - 1 AS INTEGER) AS stats__dow,
+       CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS stats__is_weekend
+FROM d WHERE ts IS NOT NULL
+"""
+
+LATE_DELIVERIES_SQL = """
+WITH d AS (
+  SELECT archive, row_no, source AS broker, id AS stock_id,
+         CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                   THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS trading_day,
+         CAST(try_strptime(regexp_extract(archive, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE)
+           AS delivery_day
+  FROM loan_rows)
+SELECT *, CAST(delivery_day - trading_day AS INTEGER) AS lag_days FROM d
+WHERE trading_day IS NOT NULL AND delivery_day IS NOT NULL
+  AND (delivery_day - trading_day > 1 OR delivery_day - trading_day < 0)
+"""
+
+LATE_ARCHIVES_SQL = """
+WITH f AS (
+  SELECT path,
+         CAST(try_strptime(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^[^_]*_([0-9]{8})_', 1), '%Y%m%d')
+              AS DATE) AS named_day,
+         CAST(modification_time AT TIME ZONE 'UTC' AS DATE) AS landed_day
+  FROM feed_archives)
+SELECT path, named_day, landed_day, CAST(landed_day - named_day AS INTEGER) AS lag_days
+FROM f WHERE named_day IS NOT NULL AND landed_day - named_day > 1
+"""
+
