@@ -93,16 +93,15 @@ def check_exact_value(feed: DataFrame, value: float = 1.0) -> DataFrame:
 def check_low_volume(feed: DataFrame, sigmas: float = 2.0, floor: float = 1.0) -> DataFrame:
     """BROKER_ISSUE for brokers whose row count is below max(mean - 2 sd, 1).
 
-    Mean and population sd are over the per-broker counts. The per-broker table has
-    one row per broker; its one-row summary is joined on a constant key.
+    Mean and population sd are over the per-broker counts. The threshold is a
+    scalar subquery over that per-broker table, evaluated once.
     """
     counts = feed.groupBy("broker").agg(F.count(F.lit(1)).alias("n_rows"))
-    summary = counts.agg(
+    threshold = counts.agg(
         F.greatest(F.avg("n_rows") - F.lit(sigmas) * F.stddev_pop("n_rows"), F.lit(floor)).alias("threshold")
-    ).withColumn("_k", F.lit(1))
+    ).scalar()
     return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(summary), "_k")
+        counts.withColumn("threshold", threshold)
         .filter(F.col("n_rows") < F.col("threshold"))
         .select(
             "broker",

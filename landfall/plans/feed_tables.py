@@ -31,6 +31,15 @@ def clean_loan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_feed(loan_rows(spark, base_dir)).select(*CLEAN_COLUMNS)
 
 
+def staged_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean feed written once to the shared checkpoint folder.
+
+    The findings branch seven checks off one clean table; staging it cuts the
+    lineage so the cleaning shuffle runs once instead of once per check.
+    """
+    return clean_loan_rows(spark, base_dir).checkpoint(eager=True)
+
+
 def renamed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.rename_project(loan_rows(spark, base_dir))
 
@@ -111,21 +120,21 @@ def check_missing_weekdays(spark, base_dir):
 
 
 def findings_union(spark, base_dir):
-    return quality.findings_union(clean_loan_rows(spark, base_dir)).drop("check_order", "check_rank")
+    return quality.findings_union(staged_clean(spark, base_dir)).drop("check_order", "check_rank")
 
 
 def feed_validate(spark, base_dir):
-    return quality.findings_union(clean_loan_rows(spark, base_dir)).select(
+    return quality.findings_union(staged_clean(spark, base_dir)).select(
         F.col("check_rank").cast("int"), "error_type", "error_message")
 
 
 def sort_findings(spark, base_dir):
-    return quality.sort_findings(quality.findings_union(clean_loan_rows(spark, base_dir))).select(
+    return quality.sort_findings(quality.findings_union(staged_clean(spark, base_dir))).select(
         "error_type", "error_message", "position")
 
 
 def feed_findings_summary(spark, base_dir):
-    return quality.findings_summary(quality.findings_union(clean_loan_rows(spark, base_dir)))
+    return quality.findings_summary(quality.findings_union(staged_clean(spark, base_dir)))
 
 
 def finding_messages(spark, base_dir):

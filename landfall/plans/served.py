@@ -29,7 +29,7 @@ def feed_quality_gate(spark: SparkSession, base_dir: str, raise_on_findings: boo
                       sample_size: int = 10) -> DataFrame:
     """Write the findings, then apply the gate to what was written."""
     folder = run_dir(spark, "feed_findings")
-    quality.findings_union(feed_tables.clean_loan_rows(spark, base_dir)).select(
+    quality.findings_union(feed_tables.staged_clean(spark, base_dir)).select(
         "check_rank", "error_type", "error_message").write.mode("overwrite").parquet(folder)
     return quality.quality_gate(spark.read.parquet(folder), raise_on_findings, sample_size)
 
