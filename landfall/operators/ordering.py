@@ -17,8 +17,11 @@ _LOCAL_BITS = (1 << 33) - 1
 
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` (keys must be unique)."""
+    # The sorted rows are checkpointed to the shared folder so that counting the
+    # partitions and numbering the rows see the same partitions, computed once.
     sorted_df = (
         df.orderBy(*order)
+        .checkpoint(eager=True)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
     )
