@@ -132,6 +132,12 @@ def clean_feed(rows: DataFrame, sentinel_value: float = 1.0, sentinel_broker: st
     )
 
 
+def date_quarantine(rows: DataFrame) -> DataFrame:
+    """Rows whose date text is present but not a valid day, with the reason."""
+    return rows.filter(F.col("date").isNotNull() & parse_feed_date("date").isNull()).select(
+        *rows.columns, F.lit("malformed_date").alias("reason"))
+
+
 def sort_feed(df: DataFrame) -> DataFrame:
     """Served order: broker, stock_id ascending, trading_datetime newest first."""
     return df.orderBy(F.col("broker").asc(), F.col("stock_id").asc(), F.col("trading_datetime").desc())

@@ -236,3 +236,9 @@ SELECT path, named_day, landed_day, CAST(landed_day - named_day AS INTEGER) AS l
 FROM f WHERE named_day IS NOT NULL AND landed_day - named_day > 1
 """
 
+
+DATE_QUARANTINE_SQL = """
+SELECT *, 'malformed_date' AS reason FROM loan_rows
+WHERE date IS NOT NULL AND NOT (regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                                AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)
+"""

@@ -14,7 +14,7 @@ from landfall.functions.dates import calendar_columns, feed_date_status, parse_f
 from landfall.functions.numbers import float_text
 from landfall.operators import cleaning, monitoring, quality
 from landfall.operators.ordering import with_global_position
-from landfall.session import use_utc
+from landfall.session import run_dir, use_utc
 from landfall.sources.tables import read_table
 
 CLEAN_COLUMNS = ["broker", "stock_id", "trading_datetime", "measure_one", "measure_two",
@@ -31,6 +31,19 @@ def clean_loan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_feed(loan_rows(spark, base_dir)).select(*CLEAN_COLUMNS)
 
 
+def transform_stage(spark: SparkSession, rows: DataFrame, output_root: str) -> DataFrame:
+    """Transform stage as a job: writes ``quarantine`` (invalid date text, with the
+    reason) and ``clean`` (served order) under ``output_root``; returns the clean table."""
+    cleaning.date_quarantine(rows).write.mode("overwrite").parquet(f"{output_root}/quarantine")
+    clean = cleaning.clean_feed(rows).select(*CLEAN_COLUMNS)
+    cleaning.sort_feed(clean).write.mode("overwrite").parquet(f"{output_root}/clean")
+    return spark.read.parquet(f"{output_root}/clean")
+
+
+def feed_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return transform_stage(spark, loan_rows(spark, base_dir), run_dir(spark, "feed_clean"))
+
+
 def staged_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean feed written once to the shared checkpoint folder.
 
@@ -112,7 +125,7 @@ def check_key_duplicates(spark, base_dir):
 
 
 def check_zscore(spark, base_dir):
-    return quality.check_zscore(clean_loan_rows(spark, base_dir), 5.0)
+    return quality.check_zscore(staged_clean(spark, base_dir), 5.0)
 
 
 def check_missing_weekdays(spark, base_dir):

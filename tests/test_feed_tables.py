@@ -37,3 +37,23 @@ def test_matches_sql_on_odd_rows(spark, data_root, name, sql):
     base = f"{data_root}/odd"
     df = getattr(feed_tables, name)(spark, base)
     assert_same(df, base, sql)
+
+
+def test_transform_stage_writes_quarantine_and_sorted_clean(spark, sf001, tmp_path):
+    from landfall.operators import cleaning
+
+    root = str(tmp_path / "stage")
+    clean = feed_tables.transform_stage(spark, feed_tables.loan_rows(spark, sf001), root)
+    assert_same(clean, sf001, feed_sql.FEED_CLEAN_SQL)
+    assert_same(spark.read.parquet(f"{root}/quarantine"), sf001, feed_sql.DATE_QUARANTINE_SQL)
+    import glob
+
+    import pyarrow.parquet as pq
+
+    # Written order: part files in name order, rows in file order.
+    parts = sorted(glob.glob(f"{root}/clean/part-*.parquet"))
+    keys = [k for p in parts for k in zip(*pq.read_table(p, columns=["broker", "stock_id", "trading_datetime"])
+                                          .to_pydict().values())]
+    assert len(keys) == clean.count()
+    assert keys == sorted(sorted(keys, key=lambda k: k[2], reverse=True), key=lambda k: (k[0], k[1]))
+    assert cleaning.date_quarantine(feed_tables.loan_rows(spark, sf001)).count() > 0
