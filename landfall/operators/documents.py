@@ -229,7 +229,8 @@ def emails_per_paper(authors: DataFrame) -> DataFrame:
 def email_countries(authors: DataFrame, countries: DataFrame) -> DataFrame:
     """Country of each author row from the last label of its email domain."""
     email = F.col("author_email")
-    domain = F.when(email.contains("@"), F.lower(F.trim(F.substring_index(email, "@", -1))))
+    after_at = F.substring_index(email, "@", -1)
+    domain = F.when(email.contains("@"), F.lower(F.regexp_replace(after_at, r"(?U)^\s+|\s+$", "")))
     rows = authors.filter(email.isNotNull()).select(
         "meta_filename", "author_pos", "paper_id", domain.alias("email_domain"))
     tlds = countries.select(F.lower("tld").alias("_tld"), "country_code")
