@@ -85,3 +85,39 @@ def company_lines_export(spark, base_dir):
     folder = run_dir(spark, "company_lines")
     write_company_lines(rows, folder)
     return read_company_lines(spark, folder)
+
+
+def lines_per_article(rows: DataFrame) -> DataFrame:
+    """(article_id, lines): each article's company lines ordered by company id as text.
+
+    The list of one article holds only the companies that article names.
+    """
+    return rows.groupBy("article_id").agg(
+        F.sort_array(F.collect_list(F.struct("org_perm_id", "line"))).alias("_l")).select(
+        "article_id", F.transform("_l", lambda x: x["line"]).alias("lines"))
+
+
+def company_lines_job(spark: SparkSession, articles: DataFrame, aliases: DataFrame, profiles: DataFrame,
+                      output_root: str) -> DataFrame:
+    """Entry point over an article table: tag, resolve, print; returns lines per article.
+
+    Writes ``rejects`` (articles without a valid body, with the reason),
+    ``companies`` (one row per article and company) and ``lines`` (text files,
+    one folder per article, ordered by company id as text).
+    """
+    entities.article_rejects(articles).write.mode("overwrite").parquet(f"{output_root}/rejects")
+    rows = entities.companies_from_articles(articles, aliases, profiles)
+    rows.write.mode("overwrite").parquet(f"{output_root}/companies")
+    rows = spark.read.parquet(f"{output_root}/companies")
+    write_company_lines(rows, f"{output_root}/lines")
+    return lines_per_article(rows)
+
+
+def response_lines_job(spark: SparkSession, responses: DataFrame, profiles: DataFrame, output_root: str) -> DataFrame:
+    """Companies from stored responses: writes rejected responses, rows and line files."""
+    entities.response_rejects(responses).write.mode("overwrite").parquet(f"{output_root}/rejects")
+    rows = entities.companies_from_responses(responses, profiles)
+    rows.write.mode("overwrite").parquet(f"{output_root}/companies")
+    rows = spark.read.parquet(f"{output_root}/companies")
+    write_company_lines(rows, f"{output_root}/lines")
+    return lines_per_article(rows)

@@ -199,3 +199,11 @@ def papers_parse_query(spark, base_dir):
 def papers_ingest(spark, base_dir):
     name = ingest_papers(spark, paper_archives(spark, base_dir), run_dir(spark, "papers_ingest"))
     return spark.table(name)
+
+
+def load_paper_files(spark: SparkSession, paths: list[str], output_root: str,
+                     ingested_at: dt.datetime | None = None, served_table: str = "cord19__transformed") -> str:
+    """Entry point: ingest every paper archive under ``paths``; returns the served table name."""
+    from landfall.sources.archives import read_archive_files
+
+    return ingest_papers(spark, read_archive_files(spark, paths, glob="*"), output_root, ingested_at, served_table)
