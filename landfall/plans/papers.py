@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import documents
+from landfall.plans.feed_archives import raise_on_rejects
 from landfall.session import run_dir
 from landfall.sinks.tables import replace_table
 from landfall.sources.archives import scan_paper_archives
@@ -142,13 +143,16 @@ def papers_parse(archives: DataFrame, ingested_at: dt.datetime | None = None) ->
 
 
 def ingest_papers(spark: SparkSession, archives: DataFrame, output_root: str,
-                  ingested_at: dt.datetime | None = None, served_table: str = "cord19__transformed") -> str:
+                  ingested_at: dt.datetime | None = None, served_table: str = "cord19__transformed",
+                  on_error: str = "quarantine") -> str:
     """Whole papers job: unpack, keep matching members, flatten to authors, load.
 
     Writes ``rejects`` (archives with reason), ``skipped`` (name mismatches),
     ``quarantine`` (papers without authors or with a null section text),
     ``parsed`` and ``authors`` under ``output_root``, then replaces the served
     table unless the author table is empty. Returns the served table's name.
+    With ``on_error="fail"`` a rejected archive or quarantined paper stops the
+    job once the rejects are written.
     """
     at = ms_instant(ingested_at)
     stamped = archives.select("path", "content", *lineage_columns(at))
@@ -166,6 +170,9 @@ def ingest_papers(spark: SparkSession, archives: DataFrame, output_root: str,
     )
     documents.name_mismatches(members).write.mode("overwrite").parquet(f"{output_root}/skipped")
     documents.paper_quarantine(members).write.mode("overwrite").parquet(f"{output_root}/quarantine")
+    if on_error == "fail":
+        raise_on_rejects(spark.read.parquet(f"{output_root}/rejects"), "archives")
+        raise_on_rejects(spark.read.parquet(f"{output_root}/quarantine"), "papers")
     kept = documents.json_objects(members).filter(documents.base_id() == F.col("_doc.paper_id"))
     kept.select(
         F.col("_doc.paper_id").alias("paper_id"),

@@ -68,3 +68,30 @@ def test_company_lines_job(spark, tmp_path):
     assert [(r["article_id"], r["lines"]) for r in out] == [(1, ["10,'Zed Ltd',NULL,NULL", "9,'Acme Corp',AC,2001-02-03"])]
     rejects = [tuple(r) for r in spark.read.parquet(str(tmp_path / "c" / "rejects")).collect()]
     assert rejects == [(2, "no_body")]
+
+
+def test_fail_mode_stops_on_rejects(spark, tmp_path):
+    import pytest
+
+    land = tmp_path / "landing"
+    _zip(land / "ok.zip", {"a.csv": "id,date,source,measure_one,measure_two\n1,2024-01-05,B,2.0,10\n"})
+    _zip(land / "bad.zip", {"note.txt": "no csv"})
+    with pytest.raises(feed_archives.RejectedInputError, match="no_csv_member"):
+        feed_archives.load_feed_files(spark, [str(land)], str(tmp_path / "out"), on_error="fail",
+                                      served_table="fail_mode_test")
+    assert spark.read.parquet(str(tmp_path / "out" / "rejects")).count() == 1
+
+
+def test_loose_member_files(spark, tmp_path):
+    from landfall.operators import documents
+    from landfall.sources.archives import read_member_files
+
+    folder = tmp_path / "loose" / "json"
+    folder.mkdir(parents=True)
+    doc = {"paper_id": "P1", "metadata": {"title": "T", "authors": [{"first": "A", "last": "B"}]},
+           "body_text": [{"text": "x"}], "ref_entries": {}, "back_matter": [], "bib_entries": {}}
+    (folder / "P1.xml.json").write_text(json.dumps(doc, indent=2))
+    members = read_member_files(spark, [str(tmp_path / "loose")])
+    rows = documents.papers_authors(members).collect()
+    assert [(r["paper_id"], r["author_name"], r["meta_filename"].endswith("/json:P1.xml.json")) for r in rows] == [
+        ("P1", "A B", True)]
