@@ -8,7 +8,7 @@ the nested parts are kept as JSON text where a stage stores them whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -257,10 +257,14 @@ def title_countries(papers: DataFrame, countries: DataFrame) -> DataFrame:
     found = drop_contained(match_phrases(texts, "_text", keys, country_aliases(countries), "alias",
                                          ["country_code"]), keys)
     per_place = found.select(*keys, "country_code").distinct()
-    has_title = per_place.filter(F.col("matched_in") == "title").select("meta_filename").distinct()
-    from_title = per_place.filter(F.col("matched_in") == "title")
-    from_text = per_place.filter(F.col("matched_in") == "full_text").join(has_title, "meta_filename", "left_anti")
-    return from_title.unionByName(from_text).select("meta_filename", "paper_id", "country_code", "matched_in")
+    # Per paper (a handful of countries): keep title matches, or text matches when
+    # the title has none.
+    has_title = F.max((F.col("matched_in") == "title").cast("int")).over(Window.partitionBy("meta_filename"))
+    return (
+        per_place.withColumn("_has_title", has_title)
+        .filter((F.col("matched_in") == "title") | (F.col("_has_title") == 0))
+        .select("meta_filename", "paper_id", "country_code", "matched_in")
+    )
 
 
 def research_by_country(by_email: DataFrame, by_mention: DataFrame, countries: DataFrame) -> DataFrame:

@@ -91,22 +91,30 @@ def _accepted(companies: DataFrame) -> DataFrame:
     return companies.filter(F.col("_accepted")).drop("_accepted")
 
 
-def accepted_responses(responses: DataFrame, company_type: str = COMPANY_TYPE) -> DataFrame:
+def accepted_of_decoded(decoded: DataFrame) -> DataFrame:
     """Article ids with at least one accepted response (possibly naming no company)."""
-    decoded = decoded_responses(responses, company_type)
     ok = F.col("_r.well_formed") & F.forall("_r.descriptions", lambda d: _missing_labels(d) == "")
     return decoded.filter(ok).select("article_id").distinct()
 
 
-def rdf_company_rows(responses: DataFrame, company_type: str = COMPANY_TYPE) -> DataFrame:
-    """Company records of accepted responses; duplicates kept (a multiset)."""
-    comps = _accepted(response_companies(decoded_responses(responses, company_type)))
+def accepted_responses(responses: DataFrame, company_type: str = COMPANY_TYPE) -> DataFrame:
+    return accepted_of_decoded(decoded_responses(responses, company_type))
+
+
+def rows_of_decoded(decoded: DataFrame) -> DataFrame:
+    """Company records of the accepted responses among decoded ones; duplicates kept."""
+    comps = _accepted(response_companies(decoded))
     return comps.select(
         "article_id", "desc_pos", "org_perm_id", "org_name",
         F.when(F.col("ticker_raw") != "", F.col("ticker_raw")).alias("ticker_symbol"),
         (F.lower(F.col("ispublic_raw")) == "true").alias("is_public"))
 
 
+def rdf_company_rows(responses: DataFrame, company_type: str = COMPANY_TYPE) -> DataFrame:
+    """Company records of accepted responses; duplicates kept (a multiset)."""
+    return rows_of_decoded(decoded_responses(responses, company_type))
+
+
 def required_fields(responses: DataFrame, company_type: str = COMPANY_TYPE) -> DataFrame:
     """Company descriptions lacking a name, id or public flag, naming what is missing."""
     comps = response_companies(decoded_responses(responses, company_type))

@@ -17,8 +17,8 @@ from landfall.operators.ordering import bounded_broadcast
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
-# Dictionaries up to this many rows are broadcast to every task.
-BROADCAST_PHRASES = 2_000_000
+# Dictionaries up to this many rows (tens of MB) are broadcast to every task.
+BROADCAST_PHRASES = 500_000
 
 
 def tokens(text) -> Column:
@@ -76,14 +76,18 @@ def match_phrases(docs: DataFrame, text_col: str, doc_keys: list[str],
 def drop_contained(matches: DataFrame, doc_keys: list[str]) -> DataFrame:
     """Drop matches lying wholly inside a longer match in the same text.
 
-    Distinct spans are ordered by start and then by length, longest first; a span
-    is inside a longer one when an earlier span of that order reaches at least as
-    far. The window is per document text, whose matches are few.
+    Matches are ordered by start and then by end, latest first, through one
+    sort key; a match is inside a longer one when a match strictly earlier in
+    that order reaches at least as far. A range frame leaves out matches with
+    the very same span (two aliases with the same words), which do not hide
+    each other. The window is per document text, whose matches are few.
     """
-    spans = matches.select(*doc_keys, "_start", (F.col("_start") + F.col("_len")).alias("_end")).distinct()
-    w = Window.partitionBy(*doc_keys).orderBy(F.col("_start").asc(), F.col("_end").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    outer = spans.withColumn("_reach", F.max("_end").over(w)).filter(
-        F.col("_reach").isNull() | (F.col("_reach") < F.col("_end"))).drop("_reach")
-    return matches.withColumn("_end", F.col("_start") + F.col("_len")).join(
-        outer, [*doc_keys, "_start", "_end"], "left_semi").drop("_end")
+    end = F.col("_start") + F.col("_len")
+    key = F.col("_start").cast("long") * F.lit(1 << 31) - end.cast("long")
+    w = Window.partitionBy(*doc_keys).orderBy("_key").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        matches.withColumn("_key", key)
+        .withColumn("_reach", F.max(end).over(w))
+        .filter(F.col("_reach").isNull() | (F.col("_reach") < end))
+        .drop("_key", "_reach")
+    )

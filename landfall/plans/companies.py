@@ -69,9 +69,12 @@ def sort_companies(spark, base_dir):
 
 
 def tagging_agreement(spark, base_dir):
-    responses = _t(spark, base_dir, "tag_responses")
-    return entities.tagging_agreement(article_body(spark, base_dir), tag_companies(spark, base_dir),
-                                      entities.rdf_company_rows(responses), entities.accepted_responses(responses))
+    """Bodies and decoded responses each feed two branches; both are staged once."""
+    bodies = article_body(spark, base_dir).checkpoint(eager=True)
+    decoded = entities.decoded_responses(_t(spark, base_dir, "tag_responses")).checkpoint(eager=True)
+    dictionary = entities.tag_companies(bodies, _t(spark, base_dir, "company_aliases"))
+    return entities.tagging_agreement(bodies, dictionary, entities.rows_of_decoded(decoded),
+                                      entities.accepted_of_decoded(decoded))
 
 
 def approx_top_companies(spark, base_dir, k: int = 20):

@@ -90,10 +90,11 @@ def title_countries(spark, base_dir):
 
 
 def research_by_country(spark, base_dir):
+    """Both counts start from one author table, staged once in the shared folder."""
     c = countries(spark, base_dir)
-    return documents.research_by_country(
-        documents.email_countries(authors_of_files(spark, base_dir), c),
-        documents.title_countries(kept_papers(spark, base_dir), c), c)
+    authors = authors_of_files(spark, base_dir).checkpoint(eager=True)
+    kept = authors.filter(F.col("author_pos") == 1).select("meta_filename", "paper_id", "title", "full_text")
+    return documents.research_by_country(documents.email_countries(authors, c), documents.title_countries(kept, c), c)
 
 
 # ---------------------------------------------------------------- archives
