@@ -112,3 +112,37 @@ def test_response_rows_match_dom_decoding(spark, data_root, scale):
     rows = [(r["article_id"], r["rdf_xml"]) for r in read_table(spark, base, "tag_responses").collect()]
     got = sorted(tuple(r) for r in companies.rdf_company_rows(spark, base).collect())
     assert got == _responses_by_minidom(rows)
+
+
+def _body_by_dom(xml: str):
+    """(body, reason) of one article, decoded with the DOM parser."""
+    from xml.dom import minidom
+    from xml.parsers.expat import ExpatError
+
+    try:
+        root = minidom.parseString(xml.encode("utf-8")).documentElement
+    except ExpatError:
+        return None, "malformed"
+    bodies = [c for c in root.childNodes if c.nodeType == c.ELEMENT_NODE and c.tagName == "Body"]
+    if not bodies:
+        return None, "no_body"
+    parts = []
+    for c in bodies[0].childNodes:
+        if c.nodeType == c.ELEMENT_NODE:
+            break
+        if c.nodeType in (c.TEXT_NODE, c.CDATA_SECTION_NODE):
+            parts.append(c.data)
+    text = "".join(parts)
+    return (text.strip(), None) if text else (None, "empty_body")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_article_bodies_match_dom_decoding(spark, data_root, scale):
+    from landfall.operators import entities
+
+    base = f"{data_root}/{scale}"
+    articles = read_table(spark, base, "articles")
+    want = {r["article_id"]: _body_by_dom(r["xml"]) for r in articles.collect()}
+    got = {r["article_id"]: (r["body"], None) for r in entities.article_bodies(articles).collect()}
+    got.update({r["article_id"]: (None, r["reason"]) for r in entities.article_rejects(articles).collect()})
+    assert got == want
