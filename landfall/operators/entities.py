@@ -133,12 +133,22 @@ def company_fields(responses: DataFrame, company_type: str = COMPANY_TYPE) -> Da
 
 
 def response_rejects(responses: DataFrame, company_type: str = COMPANY_TYPE) -> DataFrame:
-    """Rejected responses with the reason: malformed XML or incomplete companies."""
+    """One row per distinct rejected response: malformed XML, or incomplete companies.
+
+    ``response_sha1`` identifies the response text; the reason of an incomplete
+    response lists each incomplete company by its position.
+    """
     decoded = decoded_responses(responses, company_type)
-    malformed = decoded.filter(~F.col("_r.well_formed")).select("article_id", F.lit("malformed").alias("reason"))
-    incomplete = required_fields(responses, company_type).groupBy("article_id").agg(
-        F.concat_ws("; ", F.collect_set("message")).alias("reason"))
-    return malformed.unionByName(incomplete)
+    problems = F.filter(
+        F.transform("_r.descriptions", lambda d: F.when(
+            _missing_labels(d) != "",
+            F.concat(F.lit("company "), d["desc_pos"].cast("string"), F.lit(": Missing required elements: "),
+                     _missing_labels(d)))),
+        lambda m: m.isNotNull())
+    reason = F.when(~F.col("_r.well_formed"), F.lit("malformed")).when(
+        F.size(problems) > 0, F.array_join(problems, "; "))
+    return decoded.select("article_id", F.sha1("rdf_xml").alias("response_sha1"), reason.alias("reason")).filter(
+        F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- profiles and lines

@@ -19,6 +19,16 @@ def article_body(spark, base_dir):
     return entities.article_bodies(_t(spark, base_dir, "articles"))
 
 
+def article_quarantine(spark, base_dir):
+    """Articles without a valid body, with the reason (malformed, no_body, empty_body)."""
+    return entities.article_rejects(_t(spark, base_dir, "articles"))
+
+
+def response_quarantine(spark, base_dir):
+    """Stored responses rejected whole: malformed XML or a company missing a required field."""
+    return entities.response_rejects(_t(spark, base_dir, "tag_responses"))
+
+
 def tag_companies(spark, base_dir):
     return entities.tag_companies(article_body(spark, base_dir), _t(spark, base_dir, "company_aliases"))
 

@@ -196,6 +196,16 @@ def paper_archives(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "paper_archives")
 
 
+def paper_archive_validation(archives: DataFrame) -> DataFrame:
+    """Per paper delivery file: whether it can be read (scan rules) and loaded (parse rules)."""
+    status = paper_files_of_archives(archives).filter(F.col("kind") == "status")
+    return status.select("path", "scan_status", "parse_status")
+
+
+def paper_archive_validation_query(spark, base_dir):
+    return paper_archive_validation(paper_archives(spark, base_dir))
+
+
 def zip_json_scan_query(spark, base_dir):
     return zip_json_scan(paper_archives(spark, base_dir))
 

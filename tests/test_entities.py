@@ -102,3 +102,41 @@ def test_responses(spark):
     fields = sorted(tuple(r) for r in entities.company_fields(responses).collect())
     assert fields == [(1, 1, "TRUE", True, "ACM", "ACM"), (1, 2, " true", False, "", None)]
     assert sorted(r["article_id"] for r in entities.accepted_responses(responses).collect()) == [1, 4]
+
+
+def test_response_rejects(spark):
+    missing = RDF.format(desc(CO, "<c:name>X</c:name><c:permid>1</c:permid>") + desc(CO, "<c:permid>2</c:permid>"))
+    responses = spark.createDataFrame([(2, missing), (2, missing), (3, "<rdf:RDF>"), (4, RDF.format(""))],
+                                      "article_id bigint, rdf_xml string")
+    got = sorted((r["article_id"], r["reason"]) for r in entities.response_rejects(responses).collect())
+    assert got == [(2, "company 1: Missing required elements: IsPublic; "
+                       "company 2: Missing required elements: Name, IsPublic"), (3, "malformed")]
+
+
+def test_paper_archive_statuses(spark):
+    import io
+    import json
+    import zipfile
+
+    from landfall.plans import papers
+
+    def z(members):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            for k, v in members.items():
+                zf.writestr(k, v)
+        return buf.getvalue()
+
+    full = {"paper_id": "P1", "metadata": {}, "body_text": [], "ref_entries": {}, "back_matter": [], "bib_entries": {}}
+    files = spark.createDataFrame([
+        ("ok.zip", z({"p/P1.xml.json": json.dumps(full)})),
+        ("nomatch.zip", z({"p/P9.xml.json": json.dumps(full)})),
+        ("keys.zip", z({"p/P1.xml.json": json.dumps({"paper_id": "P1"})})),
+        ("bad.zip", z({"p/P1.xml.json": "{", "p/P2.xml.json": json.dumps(full)})),
+        ("none.zip", z({"manifest.txt": "x"})),
+        ("x.zip.part", b"x"),
+    ], "path string, content binary")
+    got = {r["path"]: (r["scan_status"], r["parse_status"]) for r in papers.paper_archive_validation(files).collect()}
+    assert got == {"ok.zip": ("ok", "ok"), "nomatch.zip": ("ok", "no_matching_member"),
+                   "keys.zip": ("ok", "missing_keys"), "bad.zip": ("malformed_member", "malformed_member"),
+                   "none.zip": ("no_json_member", "no_json_member"), "x.zip.part": ("not_zip_path", "not_zip_path")}
