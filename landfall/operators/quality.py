@@ -2,8 +2,10 @@
 
 Every check takes a feed frame and returns findings with ``error_type`` and
 ``error_message`` plus typed detail columns, so findings can be sorted and joined
-without parsing their text. Checks that need whole-series statistics use
-aggregations (partial, map-side) joined back by key instead of unbounded windows.
+without parsing their text. After cleaning, a (broker, stock_id) series holds at
+most one row per calendar day, so per-series windows and groupings are bounded by
+the series' span however large the feed grows; table-wide counts use partial
+(map-side) aggregation.
 """
 
 from __future__ import annotations
@@ -163,33 +165,36 @@ def check_zscore(feed: DataFrame, threshold: float = 5.0,
     """Z_SCORE_ISSUE per row and measure with |value - mean| / sd_pop above ``threshold``.
 
     A series with a null in a measure, or with zero spread, gives nothing for that
-    measure. Series statistics are a grouped aggregate joined back on the series
-    key, so a very large series is split by AQE's skew handling instead of being
-    sorted inside one window task.
+    measure. Statistics are whole-series window aggregates: after cleaning a series
+    has at most one row per calendar day, so a window partition is bounded by the
+    series' span, and on a feed already partitioned by series no exchange is added.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for m in measures:
-        aggs += [F.count(m).alias(f"_c_{m}"), F.avg(m).alias(f"_mean_{m}"), F.stddev_pop(m).alias(f"_sd_{m}")]
-    stats = feed.groupBy(*SERIES_KEY).agg(*aggs)
-    joined = feed.select(*SERIES_KEY, "trading_datetime", *measures).join(stats, SERIES_KEY)
+    series = Window.partitionBy(*SERIES_KEY)
+    n = F.count(F.lit(1)).over(series)
+    stats = feed.select(
+        *SERIES_KEY, "trading_datetime", *measures,
+        # Zero spread is tested exactly (max > min): a standard deviation computed
+        # in floating point can come out a hair above zero for a constant series.
+        *[F.when((F.count(m).over(series) == n) & (F.max(m).over(series) > F.min(m).over(series)),
+                 F.struct(F.avg(m).over(series).alias("mean"), F.stddev_pop(m).over(series).alias("sd")))
+          .alias(f"_s_{m}") for m in measures],
+    )
     per_measure = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(m).alias("measure"),
                     F.col(m).cast("double").alias("value"),
-                    F.col(m).cast("string").alias("int_text") if dict(feed.dtypes)[m] in ("bigint", "int") else F.lit(None).cast("string").alias("int_text"),
-                    F.when(
-                        (F.col(f"_c_{m}") == F.col("_n")) & (F.col(f"_sd_{m}") > 0),
-                        F.abs(F.col(m).cast("double") - F.col(f"_mean_{m}")) / F.col(f"_sd_{m}"),
-                    ).alias("z_score"),
+                    (F.col(m).cast("string") if dict(feed.dtypes)[m] in ("bigint", "int")
+                     else F.lit(None).cast("string")).alias("int_text"),
+                    (F.abs(F.col(m).cast("double") - F.col(f"_s_{m}.mean")) / F.col(f"_s_{m}.sd")).alias("z_score"),
                 )
                 for m in measures
             ]
         )
     ).alias("_m")
     flagged = (
-        joined.select(*SERIES_KEY, "trading_datetime", per_measure)
+        stats.select(*SERIES_KEY, "trading_datetime", per_measure)
         .select(*SERIES_KEY, "trading_datetime", "_m.*")
         .filter(F.col("z_score") > F.lit(threshold))
     )

@@ -242,3 +242,26 @@ SELECT *, 'malformed_date' AS reason FROM loan_rows
 WHERE date IS NOT NULL AND NOT (regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
                                 AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)
 """
+
+CHECK_ZSCORE_SQL = _CLEAN + """
+, s AS (
+  SELECT *, count(*) OVER w AS n,
+         count(measure_one) OVER w AS c1, avg(measure_one) OVER w AS m1, stddev_pop(measure_one) OVER w AS s1,
+         count(measure_two) OVER w AS c2, avg(measure_two) OVER w AS m2, stddev_pop(measure_two) OVER w AS s2,
+         min(measure_one) OVER w AS min1, max(measure_one) OVER w AS max1,
+         min(measure_two) OVER w AS min2, max(measure_two) OVER w AS max2
+  FROM clean WINDOW w AS (PARTITION BY broker, stock_id)),
+z AS (
+  SELECT broker, stock_id, trading_datetime, 'measure_one' AS measure, measure_one AS value,
+         CAST(measure_one AS VARCHAR) AS value_text, abs(measure_one - m1) / s1 AS z_score
+  FROM s WHERE c1 = n AND max1 > min1
+  UNION ALL
+  SELECT broker, stock_id, trading_datetime, 'measure_two', CAST(measure_two AS DOUBLE),
+         CAST(measure_two AS VARCHAR), abs(measure_two - m2) / s2
+  FROM s WHERE c2 = n AND max2 > min2)
+SELECT broker, stock_id, trading_datetime, measure, value, z_score, 'Z_SCORE_ISSUE' AS error_type,
+       'Potential outlier: broker=' || broker || ', stock_id=' || stock_id || ', trading_datetime='
+         || strftime(trading_datetime, '%Y-%m-%d %H:%M:%S') || '+00:00' || ', measure=' || measure
+         || ', value=' || value_text || ', z_score=' || printf('%.2f', z_score) AS error_message
+FROM z WHERE z_score > 5.0
+"""

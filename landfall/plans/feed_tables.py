@@ -45,12 +45,13 @@ def feed_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staged_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean feed written once to the shared checkpoint folder.
+    """The clean feed, hash-partitioned by series and written once to the shared folder.
 
     The findings branch seven checks off one clean table; staging it cuts the
-    lineage so the cleaning shuffle runs once instead of once per check.
+    lineage so cleaning runs once, and the kept partitioning lets the per-series
+    checks (outliers, gaps) run without another exchange.
     """
-    return clean_loan_rows(spark, base_dir).checkpoint(eager=True)
+    return clean_loan_rows(spark, base_dir).repartition(*cleaning.SERIES_KEY).checkpoint(eager=True)
 
 
 def renamed_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,10 +26,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, sql):
-    df = getattr(feed_tables, name)(spark, sf001)
-    assert_same(df, sf001, sql)
+def test_matches_sql(spark, data_root, scale, name, sql):
+    base = f"{data_root}/{scale}"
+    assert_same(getattr(feed_tables, name)(spark, base), base, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
@@ -57,3 +58,9 @@ def test_transform_stage_writes_quarantine_and_sorted_clean(spark, sf001, tmp_pa
     assert len(keys) == clean.count()
     assert keys == sorted(sorted(keys, key=lambda k: k[2], reverse=True), key=lambda k: (k[0], k[1]))
     assert cleaning.date_quarantine(feed_tables.loan_rows(spark, sf001)).count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_zscore_matches_sql(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    assert_same(feed_tables.check_zscore(spark, base), base, feed_sql.CHECK_ZSCORE_SQL)
