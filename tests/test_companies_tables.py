@@ -18,7 +18,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, data_root, scale, name, sql):
     base = f"{data_root}/{scale}"
@@ -40,23 +40,26 @@ def _tokens(text: str) -> list[str]:
     return [t for t in regex.split(r"[^\p{L}\p{N}]+", text.lower()) if t]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_tagging_matches_brute_force(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     articles = read_table(spark, base, "articles").select("article_id", "xml").collect()
     aliases = read_table(spark, base, "company_aliases").select("alias", "org_perm_id").collect()
     phrases = [(tuple(_tokens(a["alias"])), a["org_perm_id"]) for a in aliases]
     phrases = [(p, c) for p, c in phrases if p]
+    by_first = {}
+    for phrase, company in phrases:
+        by_first.setdefault(phrase[0], []).append((phrase, company))
     expected = set()
     for art in articles:
         body = _body(art["xml"])
         if body is None:
             continue
         toks = _tokens(body)
-        for phrase, company in phrases:
-            n = len(phrase)
-            if any(tuple(toks[i:i + n]) == phrase for i in range(len(toks) - n + 1)):
-                expected.add((art["article_id"], company))
+        for i, tok in enumerate(toks):
+            for phrase, company in by_first.get(tok, ()):
+                if tuple(toks[i:i + len(phrase)]) == phrase:
+                    expected.add((art["article_id"], company))
     got = {(r["article_id"], r["org_perm_id"]) for r in companies.tag_companies(spark, base).collect()}
     assert got == expected
 
@@ -106,7 +109,7 @@ def _responses_by_minidom(rows):
     return sorted(out)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_response_rows_match_dom_decoding(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     rows = [(r["article_id"], r["rdf_xml"]) for r in read_table(spark, base, "tag_responses").collect()]
@@ -136,7 +139,7 @@ def _body_by_dom(xml: str):
     return (text.strip(), None) if text else (None, "empty_body")
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_article_bodies_match_dom_decoding(spark, data_root, scale):
     from landfall.operators import entities
 
