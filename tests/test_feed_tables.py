@@ -23,6 +23,11 @@ CASES = [
     ("chronological_consistency", feed_sql.CHRONOLOGICAL_CONSISTENCY_SQL),
     ("feed_row_audit", feed_sql.FEED_ROW_AUDIT_SQL),
     ("stale_values", feed_sql.STALE_VALUES_SQL),
+    ("drop_blank_id", feed_sql.DROP_BLANK_ID_SQL),
+    ("drop_sentinel", feed_sql.DROP_SENTINEL_SQL),
+    ("drop_null_keys", feed_sql.DROP_NULL_KEYS_SQL),
+    ("calendar_features", feed_sql.CALENDAR_FEATURES_SQL),
+    ("late_deliveries", feed_sql.LATE_DELIVERIES_SQL),
 ]
 
 
@@ -33,7 +38,7 @@ def test_matches_sql(spark, data_root, scale, name, sql):
     assert_same(getattr(feed_tables, name)(spark, base), base, sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, data_root, name, sql):
     base = f"{data_root}/odd"
     df = getattr(feed_tables, name)(spark, base)
@@ -64,3 +69,11 @@ def test_transform_stage_writes_quarantine_and_sorted_clean(spark, sf001, tmp_pa
 def test_zscore_matches_sql(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     assert_same(feed_tables.check_zscore(spark, base), base, feed_sql.CHECK_ZSCORE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_late_archives_match_sql(spark, data_root, scale):
+    from landfall.plans import feed_archives
+
+    base = f"{data_root}/{scale}"
+    assert_same(feed_archives.late_archives_query(spark, base), base, feed_sql.LATE_ARCHIVES_SQL)
