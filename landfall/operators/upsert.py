@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.cleaning import FEED_KEY, keep_first
 
+SERIES_BUCKETS = 64
+
 
 def merge_by_key(served: DataFrame | None, batch: DataFrame, order: list[str]) -> DataFrame:
     """Served rows plus a batch, one row per feed key: the first in ``order`` wins.
@@ -18,6 +20,34 @@ def merge_by_key(served: DataFrame | None, batch: DataFrame, order: list[str]) -
     return keep_first(combined, FEED_KEY, order)
 
 
+def series_bucket(buckets: int = SERIES_BUCKETS):
+    return F.pmod(F.xxhash64(F.col("broker"), F.col("stock_id")), F.lit(buckets)).cast("int")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, served_folder: str, stage_folder: str,
+                order: list[str], buckets: int = SERIES_BUCKETS) -> None:
+    """Merge one clean batch into the served table stored (by series bucket) in ``served_folder``.
+
+    Only the buckets holding the batch's series are read, merged and replaced
+    (dynamic partition overwrite); the merged buckets are staged first because a
+    folder cannot be read and overwritten by one job. The first batch creates
+    the table. Merging a batch twice leaves the table as it was.
+    """
+    rows = batch.withColumn("bucket", series_bucket(buckets))
+    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+    try:
+        served = spark.read.schema(rows.schema).parquet(served_folder).filter(F.col("bucket").isin(touched))
+    except Exception:
+        served = None
+    merge_by_key(served, rows, order).write.mode("overwrite").parquet(stage_folder)
+    (spark.read.schema(rows.schema).parquet(stage_folder).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(served_folder))
+
+
+def read_served(spark: SparkSession, served_folder: str) -> DataFrame:
+    return spark.read.parquet(served_folder).drop("bucket")
+
+
 def delivery_day_key(archive_col: str = "archive"):
     """The yyyy/mm/dd folders of a delivery path, as text."""
     return F.regexp_extract(F.col(archive_col), r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)

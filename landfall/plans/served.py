@@ -42,8 +42,8 @@ def feed_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     file order winning. Because that rule takes a minimum, merges commute: the
     batches are cleaned in parallel (the day is part of the cleaning key) and
     merged into the served table in one pass, which equals merging them one at a
-    time oldest first. ``upsert.merge_by_key`` is the same merge for a single
-    incoming batch, as the incremental feed job uses it.
+    time oldest first. ``upsert.merge_batch`` merges a single incoming batch
+    into a stored served table, replacing only the series buckets it touches.
     """
     rows = feed_tables.loan_rows(spark, base_dir).withColumn("_day", upsert.delivery_day_key())
     batches = cleaning.clean_feed(rows, carry=["_day"], keep_row_no=True, extra_key=["_day"])
