@@ -15,6 +15,7 @@ from landfall.functions.numbers import float_text
 from landfall.operators import cleaning, monitoring, quality
 from landfall.operators.ordering import with_global_position
 from landfall.session import run_dir, use_utc
+from landfall.sinks.staging import stage_bucketed
 from landfall.sources.tables import read_table
 
 CLEAN_COLUMNS = ["broker", "stock_id", "trading_datetime", "measure_one", "measure_two",
@@ -45,13 +46,13 @@ def feed_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staged_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean feed, hash-partitioned by series and written once to the shared folder.
+    """The clean feed, bucketed by series and written once to the shared folder.
 
-    The findings branch seven checks off one clean table; staging it cuts the
-    lineage so cleaning runs once, and the kept partitioning lets the per-series
-    checks (outliers, gaps) run without another exchange.
+    The findings branch seven checks off one clean table; staging it makes
+    cleaning run once, and the bucketing lets the per-series checks (outliers,
+    gaps) run without another exchange.
     """
-    return clean_loan_rows(spark, base_dir).repartition(*cleaning.SERIES_KEY).checkpoint(eager=True)
+    return stage_bucketed(clean_loan_rows(spark, base_dir), cleaning.SERIES_KEY, run_dir(spark, "clean_by_series"))
 
 
 def renamed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
