@@ -120,3 +120,17 @@ def test_merge_batches_one_at_a_time(spark, tmp_path):
     assert first == expected
     upsert.merge_batch(spark, batches["d/2024/01/03/x.zip"], served, f"{stage}/again", ["meta_filename", "row_no"])
     assert sorted(tuple(r) for r in upsert.read_served(spark, served).collect()) == first
+
+
+def test_feed_job_twice_gives_the_same_tables(spark, sf0001, tmp_path):
+    from landfall.sources.tables import read_table
+
+    files = read_table(spark, sf0001, "feed_archives")
+    out = []
+    for i in range(2):
+        name = feed_archives.ingest_feed(spark, files, str(tmp_path / f"run{i}"), served_table=f"twice_{i}",
+                                         findings_table=f"twice_findings_{i}")
+        clean = sorted(tuple(r) for r in spark.table(name).drop("meta_ingested_at").collect())
+        found = sorted(tuple(r) for r in spark.table(f"twice_findings_{i}").collect())
+        out.append((clean, found))
+    assert out[0] == out[1] and out[0][0]
