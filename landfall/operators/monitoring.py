@@ -135,3 +135,30 @@ def late_archives(files: DataFrame, max_lag_days: int = 1) -> DataFrame:
         F.to_date("modification_time").alias("landed_day"),
     ).withColumn("lag_days", F.datediff("landed_day", "named_day"))
     return out.filter(F.col("named_day").isNotNull() & (F.col("lag_days") > max_lag_days))
+
+
+# Broker folder in a landing path: .../stock_loan/<broker>/<yyyy>/<mm>/<dd>/...
+_DELIVERY_BROKER = r"/([^/]+)/[0-9]{4}/[0-9]{2}/[0-9]{2}/"
+
+
+def missing_deliveries(rows: DataFrame, archive_col: str = "archive") -> DataFrame:
+    """Weekdays with no delivery from a broker, between its first and last delivery day.
+
+    Deliveries are read from the archive paths (broker folder and yyyy/mm/dd
+    folders), so a day counts as delivered when any archive of that broker is
+    dated that day. Per broker the set of delivery days is bounded by the
+    calendar; the missing ones are the span's weekdays minus that set.
+    """
+    p = F.col(archive_col)
+    deliveries = rows.select(
+        F.regexp_extract(p, _DELIVERY_BROKER, 1).alias("broker"),
+        delivery_day(archive_col).alias("day"),
+    ).filter((F.col("broker") != "") & F.col("day").isNotNull())
+    spans = deliveries.groupBy("broker").agg(
+        F.min("day").alias("_first"), F.max("day").alias("_last"), F.collect_set("day").alias("_days"))
+    inner = F.when(
+        F.datediff("_last", "_first") > 1,
+        F.sequence(F.date_add("_first", 1), F.date_sub("_last", 1)),
+    ).otherwise(F.array().cast("array<date>"))
+    weekdays = F.filter(inner, lambda d: F.weekday(d) < 5)
+    return spans.select("broker", F.explode(F.array_except(weekdays, F.col("_days"))).alias("missing_day"))

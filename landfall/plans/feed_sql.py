@@ -265,3 +265,19 @@ SELECT broker, stock_id, trading_datetime, measure, value, z_score, 'Z_SCORE_ISS
          || ', value=' || value_text || ', z_score=' || printf('%.2f', z_score) AS error_message
 FROM z WHERE z_score > 5.0
 """
+
+MISSING_DELIVERIES_SQL = """
+WITH d AS (
+  SELECT DISTINCT regexp_extract(archive, '/([^/]+)/[0-9]{4}/[0-9]{2}/[0-9]{2}/', 1) AS broker,
+         CAST(try_strptime(regexp_extract(archive, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE) AS day
+  FROM loan_rows),
+ok AS (SELECT * FROM d WHERE broker <> '' AND day IS NOT NULL),
+spans AS (SELECT broker, min(day) AS first_day, max(day) AS last_day FROM ok GROUP BY broker),
+days AS (
+  SELECT broker, CAST(t.d AS DATE) AS missing_day
+  FROM spans, LATERAL generate_series(CAST(first_day AS TIMESTAMP) + INTERVAL 1 DAY,
+                                      CAST(last_day AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+  WHERE last_day - first_day > 1 AND isodow(t.d) <= 5)
+SELECT broker, missing_day FROM days
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.broker = days.broker AND ok.day = days.missing_day)
+"""

@@ -184,6 +184,10 @@ def late_deliveries(spark, base_dir):
     return monitoring.late_deliveries(loan_rows(spark, base_dir))
 
 
+def missing_deliveries(spark, base_dir):
+    return monitoring.missing_deliveries(loan_rows(spark, base_dir))
+
+
 def broker_allow_list(spark, base_dir, allowed=None):
     # Without a list of its own the report uses the single-letter upper-case codes
     # A to Y as the allowed brokers; Z and every variant spelling fall outside.

@@ -28,6 +28,7 @@ CASES = [
     ("drop_null_keys", feed_sql.DROP_NULL_KEYS_SQL),
     ("calendar_features", feed_sql.CALENDAR_FEATURES_SQL),
     ("late_deliveries", feed_sql.LATE_DELIVERIES_SQL),
+    ("missing_deliveries", feed_sql.MISSING_DELIVERIES_SQL),
 ]
 
 
