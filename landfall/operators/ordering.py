@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.session import ensure_checkpoints
+
 # monotonically_increasing_id() keeps the record number in the lower 33 bits.
 _LOCAL_BITS = (1 << 33) - 1
 
@@ -19,6 +21,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     """Add ``name``: 1-based position of each row in ``order`` (keys must be unique)."""
     # The sorted rows are checkpointed to the shared folder so that counting the
     # partitions and numbering the rows see the same partitions, computed once.
+    ensure_checkpoints(df.sparkSession)
     sorted_df = (
         df.orderBy(*order)
         .checkpoint(eager=True)

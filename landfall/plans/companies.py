@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import entities
-from landfall.session import run_dir
+from landfall.session import ensure_checkpoints, run_dir
 from landfall.sinks.text import write_company_lines, read_company_lines
 from landfall.sources.tables import read_table
 
@@ -80,6 +80,7 @@ def sort_companies(spark, base_dir):
 
 def tagging_agreement(spark, base_dir):
     """Bodies and decoded responses each feed two branches; both are staged once."""
+    ensure_checkpoints(spark)
     bodies = article_body(spark, base_dir).checkpoint(eager=True)
     decoded = entities.decoded_responses(_t(spark, base_dir, "tag_responses")).checkpoint(eager=True)
     dictionary = entities.tag_companies(bodies, _t(spark, base_dir, "company_aliases"))

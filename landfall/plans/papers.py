@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators import documents
 from landfall.plans.feed_archives import raise_on_rejects
-from landfall.session import run_dir
+from landfall.session import ensure_checkpoints, run_dir
 from landfall.sinks.tables import replace_table
 from landfall.sources.archives import scan_paper_archives
 from landfall.sources.lineage import lineage_columns, ms_instant
@@ -92,6 +92,7 @@ def title_countries(spark, base_dir):
 def research_by_country(spark, base_dir):
     """Both counts start from one author table, staged once in the shared folder."""
     c = countries(spark, base_dir)
+    ensure_checkpoints(spark)
     authors = authors_of_files(spark, base_dir).checkpoint(eager=True)
     kept = authors.filter(F.col("author_pos") == 1).select("meta_filename", "paper_id", "title", "full_text")
     return documents.research_by_country(documents.email_countries(authors, c), documents.title_countries(kept, c), c)

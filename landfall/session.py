@@ -13,10 +13,11 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for stages and served tables.
 
-    Intermediate stages and served tables that must survive a lost executor are
-    written below it. The setting is read from the session, never invented here.
+    It is the folder named by ``spark.checkpoint.dir`` (or set on the context);
+    when none is named, a sub-folder of the session's warehouse directory, where
+    the session keeps its tables anyway. Both are read from the session.
     """
     sc = spark.sparkContext
     folder = None
@@ -27,12 +28,21 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_landfall"
     return folder.rstrip("/")
 
 
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Give ``DataFrame.checkpoint`` a folder under the shared folder when none is set."""
+    sc = spark.sparkContext
+    try:
+        current = sc.getCheckpointDir()
+    except Exception:
+        current = None
+    if not current:
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
