@@ -281,3 +281,26 @@ days AS (
 SELECT broker, missing_day FROM days
 WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.broker = days.broker AND ok.day = days.missing_day)
 """
+
+FINDING_MESSAGES_SQL = _CLEAN + """
+SELECT broker, stock_id, trading_datetime,
+       strftime(trading_datetime, '%Y-%m-%d %H:%M:%S') || '+00:00' AS ts_text,
+       CAST(measure_one AS VARCHAR) AS measure_one_text,
+       CAST(measure_two AS VARCHAR) AS measure_two_text,
+       'measure_one exactly 1.0: broker=' || broker || ', stock_id=' || stock_id || ', trading_datetime='
+         || strftime(trading_datetime, '%Y-%m-%d %H:%M:%S') || '+00:00' AS exact_one_message
+FROM clean
+"""
+
+# All findings of the clean feed with their check rank. The key checks find
+# nothing on a clean feed (keys there are complete and unique), so they add no rows.
+FEED_VALIDATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({rank} AS INTEGER) AS check_rank, error_type, error_message FROM ({sql})"
+    for rank, sql in [
+        (1, CHECK_LOW_VOLUME_SQL),
+        (3, CHECK_NULL_MEASURES_SQL),
+        (4, CHECK_ZSCORE_SQL),
+        (5, CHECK_EXACT_VALUE_SQL),
+        (6, CHECK_MISSING_WEEKDAYS_SQL),
+    ]
+)

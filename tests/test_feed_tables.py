@@ -29,6 +29,8 @@ CASES = [
     ("calendar_features", feed_sql.CALENDAR_FEATURES_SQL),
     ("late_deliveries", feed_sql.LATE_DELIVERIES_SQL),
     ("missing_deliveries", feed_sql.MISSING_DELIVERIES_SQL),
+    ("finding_messages", feed_sql.FINDING_MESSAGES_SQL),
+    ("feed_validate", feed_sql.FEED_VALIDATE_SQL),
 ]
 
 
