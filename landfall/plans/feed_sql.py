@@ -304,3 +304,23 @@ FEED_VALIDATE_SQL = "\nUNION ALL\n".join(
         (6, CHECK_MISSING_WEEKDAYS_SQL),
     ]
 )
+
+FEED_FINDINGS_SUMMARY_SQL = f"""
+WITH f AS ({FEED_VALIDATE_SQL}),
+types(error_type, type_rank) AS (
+  VALUES ('BROKER_ISSUE', 1), ('PRIMARY_KEY_ISSUE', 2), ('NULL_VALUE_ISSUE', 3), ('Z_SCORE_ISSUE', 4),
+         ('MEASURE_ONE_ISSUE', 5), ('MISSING_DATA_ISSUE', 6)),
+c AS (SELECT error_type, count(*) AS n FROM f GROUP BY error_type)
+SELECT t.error_type, CAST(t.type_rank AS INTEGER) AS type_rank, coalesce(c.n, 0) AS n_findings,
+       CAST(row_number() OVER (ORDER BY coalesce(c.n, 0) DESC, t.type_rank) AS INTEGER) AS position
+FROM types t LEFT JOIN c USING (error_type)
+"""
+
+# Brokers outside the single-letter upper-case codes A to Y.
+BROKER_ALLOW_LIST_SQL = _CLEAN + """
+SELECT broker, count(*) AS n_rows, min(CAST(trading_datetime AS DATE)) AS first_day,
+       max(CAST(trading_datetime AS DATE)) AS last_day
+FROM clean
+WHERE broker NOT IN ('A','B','C','D','E','F','G','H','I','J','K','L','M','N','O','P','Q','R','S','T','U','V','W','X','Y')
+GROUP BY broker
+"""

@@ -31,6 +31,8 @@ CASES = [
     ("missing_deliveries", feed_sql.MISSING_DELIVERIES_SQL),
     ("finding_messages", feed_sql.FINDING_MESSAGES_SQL),
     ("feed_validate", feed_sql.FEED_VALIDATE_SQL),
+    ("feed_findings_summary", feed_sql.FEED_FINDINGS_SUMMARY_SQL),
+    ("broker_allow_list", feed_sql.BROKER_ALLOW_LIST_SQL),
 ]
 
 
