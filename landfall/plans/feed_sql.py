@@ -324,3 +324,27 @@ FROM clean
 WHERE broker NOT IN ('A','B','C','D','E','F','G','H','I','J','K','L','M','N','O','P','Q','R','S','T','U','V','W','X','Y')
 GROUP BY broker
 """
+
+# Positions of findings: check order, then each check's own detail order.
+SORT_FINDINGS_SQL = f"""
+WITH f AS (
+  SELECT 1 AS check_order, broker, CAST(NULL AS BIGINT) AS stock_id, CAST(NULL AS VARCHAR) AS measure,
+         CAST(NULL AS BIGINT) AS ts_key, CAST(NULL AS DATE) AS missing_date, error_type, error_message
+  FROM ({CHECK_LOW_VOLUME_SQL})
+  UNION ALL
+  SELECT 4, broker, stock_id, NULL, -epoch_us(trading_datetime), NULL, error_type, error_message
+  FROM ({CHECK_NULL_MEASURES_SQL})
+  UNION ALL
+  SELECT 5, broker, stock_id, measure, epoch_us(trading_datetime), NULL, error_type, error_message
+  FROM ({CHECK_ZSCORE_SQL})
+  UNION ALL
+  SELECT 6, broker, stock_id, NULL, -epoch_us(trading_datetime), NULL, error_type, error_message
+  FROM ({CHECK_EXACT_VALUE_SQL})
+  UNION ALL
+  SELECT 7, broker, stock_id, NULL, NULL, missing_date, error_type, error_message
+  FROM ({CHECK_MISSING_WEEKDAYS_SQL}))
+SELECT error_type, error_message,
+       row_number() OVER (ORDER BY check_order, broker NULLS FIRST, stock_id NULLS FIRST, measure NULLS FIRST,
+                                   ts_key NULLS FIRST, missing_date NULLS FIRST) AS position
+FROM f
+"""

@@ -33,6 +33,7 @@ CASES = [
     ("feed_validate", feed_sql.FEED_VALIDATE_SQL),
     ("feed_findings_summary", feed_sql.FEED_FINDINGS_SUMMARY_SQL),
     ("broker_allow_list", feed_sql.BROKER_ALLOW_LIST_SQL),
+    ("sort_findings", feed_sql.SORT_FINDINGS_SQL),
 ]
 
 
