@@ -348,3 +348,23 @@ SELECT error_type, error_message,
                                    ts_key NULLS FIRST, missing_date NULLS FIRST) AS position
 FROM f
 """
+
+# All findings with typed details; the key checks find nothing on a clean feed.
+FINDINGS_UNION_SQL = f"""
+SELECT error_type, error_message, broker, CAST(NULL AS BIGINT) AS stock_id, CAST(NULL AS TIMESTAMP) AS trading_datetime,
+       CAST(NULL AS VARCHAR) AS measure, CAST(NULL AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS z_score,
+       CAST(NULL AS DATE) AS missing_date, n_rows
+FROM ({CHECK_LOW_VOLUME_SQL})
+UNION ALL
+SELECT error_type, error_message, broker, stock_id, trading_datetime, NULL, NULL, NULL, NULL, NULL
+FROM ({CHECK_NULL_MEASURES_SQL})
+UNION ALL
+SELECT error_type, error_message, broker, stock_id, trading_datetime, measure, value, z_score, NULL, NULL
+FROM ({CHECK_ZSCORE_SQL})
+UNION ALL
+SELECT error_type, error_message, broker, stock_id, trading_datetime, NULL, NULL, NULL, NULL, NULL
+FROM ({CHECK_EXACT_VALUE_SQL})
+UNION ALL
+SELECT error_type, error_message, broker, stock_id, NULL, NULL, NULL, NULL, missing_date, NULL
+FROM ({CHECK_MISSING_WEEKDAYS_SQL})
+"""

@@ -34,6 +34,7 @@ CASES = [
     ("feed_findings_summary", feed_sql.FEED_FINDINGS_SUMMARY_SQL),
     ("broker_allow_list", feed_sql.BROKER_ALLOW_LIST_SQL),
     ("sort_findings", feed_sql.SORT_FINDINGS_SQL),
+    ("findings_union", feed_sql.FINDINGS_UNION_SQL),
 ]
 
 
