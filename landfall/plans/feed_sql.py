@@ -368,3 +368,9 @@ UNION ALL
 SELECT error_type, error_message, broker, stock_id, NULL, NULL, NULL, NULL, missing_date, NULL
 FROM ({CHECK_MISSING_WEEKDAYS_SQL})
 """
+
+TABLE_LOAD_SQL = _CLEAN + """
+SELECT 'stock_loan__transformed' AS table_name, count(*) AS n_rows, CAST(11 AS INTEGER) AS n_columns,
+       count(*) > 0 AS loaded
+FROM clean
+"""

@@ -84,3 +84,9 @@ def test_late_archives_match_sql(spark, data_root, scale):
 
     base = f"{data_root}/{scale}"
     assert_same(feed_archives.late_archives_query(spark, base), base, feed_sql.LATE_ARCHIVES_SQL)
+
+
+def test_table_load_matches_sql(spark, sf001):
+    from landfall.plans import served
+
+    assert_same(served.table_load(spark, sf001), sf001, feed_sql.TABLE_LOAD_SQL)
