@@ -50,3 +50,34 @@ def test_kept_and_dropped_make_the_input(spark, rows):
     audit = {r["step"]: r["n_rows"] for r in cleaning.row_audit(df).collect()}
     assert sum(audit.values()) == len(rows)
     assert audit["kept"] == cleaning.clean_feed(df).count()
+
+
+WORDS = ["acme", "Corp", "ÉMILE", "ltd", "the", "beta", "sons", "9", "x1"]
+SEPS = [" ", ", ", ".", "&", "'s ", "\n", "-"]
+text = st.lists(st.tuples(st.sampled_from(WORDS), st.sampled_from(SEPS)), min_size=0, max_size=25).map(
+    lambda parts: "".join(w + s for w, s in parts))
+alias = st.lists(st.sampled_from(WORDS), min_size=1, max_size=3).map(" ".join)
+
+
+@SETTINGS
+@given(st.lists(text, min_size=1, max_size=5), st.lists(alias, min_size=1, max_size=6))
+def test_tagging_matches_sliding_window(spark, bodies, aliases):
+    # Bodies and aliases are generated text, not real companies.
+    import regex
+
+    from landfall.operators import entities
+
+    def toks(s):
+        return [t for t in regex.split(r"[^\p{L}\p{N}]+", s.lower()) if t]
+
+    body_df = spark.createDataFrame(list(enumerate(bodies)), "article_id bigint, body string")
+    alias_df = spark.createDataFrame([(a, str(i)) for i, a in enumerate(aliases)], "alias string, org_perm_id string")
+    got = {(r[0], r[1]) for r in entities.tag_companies(body_df, alias_df).collect()}
+    want = set()
+    for aid, body in enumerate(bodies):
+        bt = toks(body)
+        for oid, a in enumerate(aliases):
+            at = toks(a)
+            if at and any(bt[i:i + len(at)] == at for i in range(len(bt) - len(at) + 1)):
+                want.add((aid, str(oid)))
+    assert got == want
