@@ -21,7 +21,7 @@ def write_company_lines(rows: DataFrame, folder: str) -> None:
 
 def read_company_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(article_id, line_no, line) read back from ``write_company_lines`` output."""
-    raw = spark.read.text(folder).withColumn("_file", F.input_file_name()).withColumn(
+    raw = spark.read.text(folder).withColumn("_file", F.col("_metadata.file_path")).withColumn(
         "_order", F.monotonically_increasing_id())
     w = Window.partitionBy("article_id").orderBy("_file", "_order")
     return raw.select(
