@@ -149,3 +149,13 @@ def test_article_bodies_match_dom_decoding(spark, data_root, scale):
     got = {r["article_id"]: (r["body"], None) for r in entities.article_bodies(articles).collect()}
     got.update({r["article_id"]: (None, r["reason"]) for r in entities.article_rejects(articles).collect()})
     assert got == want
+
+
+def test_line_export_reads_back_in_id_text_order(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    exported = sorted(tuple(r) for r in companies.company_lines_export(spark, base).collect())
+    ranked = companies.sort_companies(spark, base).join(
+        companies.companies_from_articles(spark, base).select("article_id", "org_perm_id", "line"),
+        ["article_id", "org_perm_id"])
+    expected = sorted((r["article_id"], r["rank"], r["line"]) for r in ranked.collect())
+    assert exported == expected and exported
