@@ -81,3 +81,19 @@ def test_tagging_matches_sliding_window(spark, bodies, aliases):
             if at and any(bt[i:i + len(at)] == at for i in range(len(bt) - len(at) + 1)):
                 want.add((aid, str(oid)))
     assert got == want
+
+
+spans = st.lists(st.tuples(st.integers(0, 12), st.integers(1, 4), st.sampled_from(["X", "Y", "Z"])),
+                 min_size=0, max_size=15)
+
+
+@SETTINGS
+@given(spans)
+def test_drop_contained_matches_brute_force(spark, rows):
+    from landfall.operators.matching import drop_contained
+
+    df = spark.createDataFrame([("d", s, n, c) for s, n, c in rows], "doc string, _start int, _len int, code string")
+    got = sorted((r["_start"], r["_len"], r["code"]) for r in drop_contained(df, ["doc"]).collect())
+    want = sorted((s, n, c) for s, n, c in rows
+                  if not any(s2 <= s and s + n <= s2 + n2 and n2 > n for s2, n2, _ in rows))
+    assert got == want
