@@ -97,3 +97,28 @@ def test_drop_contained_matches_brute_force(spark, rows):
     want = sorted((s, n, c) for s, n, c in rows
                   if not any(s2 <= s and s + n <= s2 + n2 and n2 > n for s2, n2, _ in rows))
     assert got == want
+
+
+dates = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 40)), min_size=0, max_size=25)
+
+
+@SETTINGS
+@given(dates)
+def test_missing_weekdays_matches_day_walk(spark, rows):
+    import datetime as dt
+
+    from landfall.operators import quality
+
+    base = dt.datetime(2023, 12, 25)
+    feed = spark.createDataFrame(
+        sorted({(b, 1, base + dt.timedelta(days=d), 1.0, 1) for b, d in rows}),
+        "broker string, stock_id bigint, trading_datetime timestamp, measure_one double, measure_two bigint")
+    got = sorted((r["broker"], r["missing_date"]) for r in quality.check_missing_weekdays(feed).collect())
+    want = []
+    for b in sorted({b for b, _ in rows}):
+        days = sorted({d for bb, d in rows if bb == b})
+        for d in range(days[0] + 1, days[-1]):
+            day = (base + dt.timedelta(days=d)).date()
+            if d not in days and day.weekday() < 5:
+                want.append((b, day))
+    assert got == want
