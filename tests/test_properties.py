@@ -122,3 +122,32 @@ def test_missing_weekdays_matches_day_walk(spark, rows):
             if d not in days and day.weekday() < 5:
                 want.append((b, day))
     assert got == want
+
+
+deliveries = st.lists(st.tuples(st.sampled_from(["f1.zip", "f2.zip", "f3.zip"]), st.integers(1, 5),
+                                st.sampled_from(["A", "B"]), st.integers(0, 9)),
+                      min_size=0, max_size=25, unique_by=lambda r: (r[0], r[1]))
+
+
+@SETTINGS
+@given(deliveries)
+def test_out_of_order_rows_match_running_max(spark, rows):
+    import datetime as dt
+
+    from landfall.operators import monitoring
+
+    base = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(b, 1, base + dt.timedelta(days=d), f, n) for f, n, b, d in rows],
+        "broker string, stock_id bigint, trading_datetime timestamp, meta_filename string, row_no bigint")
+    got = sorted((r["meta_filename"], r["row_no"], r["prior_max"])
+                 for r in monitoring.chronological_consistency(df).collect())
+    want = []
+    for b in {b for _, _, b, _ in rows}:
+        prior = None
+        for f, n, bb, d in sorted(r for r in rows if r[2] == b):
+            day = base + dt.timedelta(days=d)
+            if prior is not None and day < prior:
+                want.append((f, n, prior))
+            prior = day if prior is None else max(prior, day)
+    assert got == sorted(want)
