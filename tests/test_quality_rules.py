@@ -98,3 +98,22 @@ def test_findings_summary_has_six_types(spark):
     summary = quality.findings_summary(quality.findings_union(clean)).orderBy("position").collect()
     assert [(r["error_type"], r["n_findings"]) for r in summary][:2] == [("NULL_VALUE_ISSUE", 1), ("BROKER_ISSUE", 0)]
     assert len(summary) == 6
+
+
+def test_keep_first_with_a_hot_key(spark):
+    # A third of the rows share one key; they are spread over many partitions.
+    n = 30_000
+    rows = (spark.range(n)
+            .select(F.concat(F.lit("d/2024/01/"), F.format_string("%02d", (F.col("id") % 28) + 1), F.lit("/a.zip")).alias("archive"),
+                    (F.col("id") + 1).alias("row_no"),
+                    F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("id"),
+                    F.lit("2024-01-02").alias("date"), F.lit("B").alias("source"),
+                    F.col("id").cast("double").alias("measure_one"), F.lit(1).cast("bigint").alias("measure_two"))
+            .repartition(16))
+    clean = cleaning.clean_feed(rows)
+    hot = clean.filter("stock_id = 7").collect()
+    assert len(hot) == 1
+    # The first row in file order: the smallest archive, then the smallest row number there.
+    first = rows.filter("id = 7").orderBy("archive", "row_no").first()
+    assert hot[0]["measure_one"] == first["measure_one"]
+    assert clean.count() == rows.select("id").distinct().count()
