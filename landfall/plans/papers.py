@@ -221,8 +221,10 @@ def papers_ingest(spark, base_dir):
 
 
 def load_paper_files(spark: SparkSession, paths: list[str], output_root: str,
-                     ingested_at: dt.datetime | None = None, served_table: str = "cord19__transformed") -> str:
+                     ingested_at: dt.datetime | None = None, served_table: str = "cord19__transformed",
+                     on_error: str = "quarantine") -> str:
     """Entry point: ingest every paper archive under ``paths``; returns the served table name."""
     from landfall.sources.archives import read_archive_files
 
-    return ingest_papers(spark, read_archive_files(spark, paths, glob="*"), output_root, ingested_at, served_table)
+    return ingest_papers(spark, read_archive_files(spark, paths, glob="*"), output_root, ingested_at, served_table,
+                         on_error)

@@ -134,3 +134,15 @@ def test_feed_job_twice_gives_the_same_tables(spark, sf0001, tmp_path):
         found = sorted(tuple(r) for r in spark.table(f"twice_findings_{i}").collect())
         out.append((clean, found))
     assert out[0] == out[1] and out[0][0]
+
+
+def test_papers_fail_mode_stops_on_quarantined_papers(spark, tmp_path):
+    import pytest
+
+    doc = {"paper_id": "P1", "metadata": {"title": "T", "authors": []}, "body_text": [], "ref_entries": {},
+           "back_matter": [], "bib_entries": {}}
+    land = tmp_path / "papers"
+    _zip(land / "batch.zip", {"papers/P1.xml.json": json.dumps(doc)})
+    with pytest.raises(feed_archives.RejectedInputError, match="no_authors"):
+        papers.load_paper_files(spark, [str(land)], str(tmp_path / "out"), served_table="papers_fail_test",
+                                on_error="fail")
