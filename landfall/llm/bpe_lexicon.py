@@ -13,7 +13,7 @@ import json
 import mmap
 import tempfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
+from landfall.llm.words import STOPS, SYMBOLS
 from landfall.llm.workers import kept
 
 ship_with_tasks(__name__)
@@ -29,32 +30,25 @@ ship_with_tasks(__name__)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FREQUENT_WORDS = 50_000
 #: Distinct words a task counts, or a worker remembers, before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: Longer words are merged one by one with a queue instead of many at once.
 LONG_WORD = 64
 
 
-def byte_symbols() -> dict[int, str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-
-
 class Vocabulary:
     """Token bytes, merge ranks and special tokens of a byte-level BPE tokenizer file."""
 
     def __init__(self, tokenizer_json: str):
         held = json.loads(tokenizer_json)
         ids, merges = held["model"]["vocab"], held["model"]["merges"]
-        to_byte = {c: b for b, c in byte_symbols().items()}
+        to_byte = {c: b for b, c in SYMBOLS.items()}
         self.special = {t["content"]: t["id"] for t in held["added_tokens"]}
         self.tokens = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
         for token, number in ids.items():
             self.tokens[number] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
         for token, number in self.special.items():
             self.tokens[number] = token.encode()
-        self.byte_ids = np.array([ids[byte_symbols()[b]] for b in range(256)], dtype=np.int64)
+        self.byte_ids = np.array([ids[SYMBOLS[b]] for b in range(256)], dtype=np.int64)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], dtype=np.int64)
         made = np.array([ids[a + b] for a, b in pairs], dtype=np.int64)
@@ -219,6 +213,17 @@ def is_self_contained(piece: str) -> bool:
     return bool(word) and word == word.strip()
 
 
+def split_piece(piece: str, split: Callable[[str], list[str]]) -> list[str]:
+    """``split`` of a self-contained piece, at once for plain words and words before a stop."""
+    word = piece[1:] if piece[:1] == " " else piece
+    if word.isalpha():
+        return [piece]
+    letters = piece.rstrip(STOPS)
+    if letters != piece and letters[letters[:1] == " ":].isalpha():
+        return [letters, piece[len(letters):]]
+    return split(piece)
+
+
 class LexiconEncoder:
     """Encodes whole texts; remembers the ids of space-delimited pieces."""
 
@@ -246,7 +251,7 @@ class LexiconEncoder:
         unsafe = {x for x in new if x != "\n" and not is_self_contained(x)}
         whole = {n: self.words(t) for n, (t, own) in enumerate(zip(texts, cut))
                  if t and ("\0" in t or unsafe and not unsafe.isdisjoint(own))}
-        added = {x: self.words(x) for x in new - unsafe}
+        added = {x: split_piece(x, self.words) for x in new - unsafe}
         ids = self.word_ids(set().union(*added.values(), *whole.values()))
         self.pieces.update((x, b"".join([ids[w] for w in own])) for x, own in added.items())
         return [b"".join([ids[w] for w in whole[n]] if n in whole else map(self.pieces.__getitem__, own)) for n, own in enumerate(cut)]
@@ -276,7 +281,7 @@ def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
         def words() -> pa.RecordBatch:
             found: Counter[str] = Counter()
             for piece, times in pieces.items():
-                for word in split(piece):
+                for word in split_piece(piece, split):
                     found[word] += times
             pieces.clear()
             return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],

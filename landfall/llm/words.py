@@ -9,6 +9,7 @@ cost. Texts that cannot be cut safely go through the tokenizer whole.
 from __future__ import annotations
 
 import hashlib
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -17,8 +18,19 @@ from landfall.llm.workers import kept
 
 ship_with_tasks(__name__)
 
-#: Distinct pieces a worker remembers (about 250 bytes each) before it starts afresh.
-REMEMBERED = 400_000
+#: Distinct pieces in each of the two generations a worker remembers (about 250 bytes each).
+GENERATION = 700_000
+STOPS = ".,;:!?"
+
+
+def byte_symbols() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+SYMBOLS = byte_symbols()
 
 
 class UnsafeCut(ValueError):
@@ -31,18 +43,37 @@ class PieceIds(dict):
     def __init__(self, tokenizer, spaces_count: bool):
         super().__init__()
         self.tokenizer = tokenizer
+        self.merged = tokenizer.model.tokenize
         self.spaces_count = spaces_count
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.compute(piece)
+        if len(self) >= GENERATION:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+    def compute(self, piece: str) -> bytes:
+        word = piece
         if self.spaces_count:
             word = piece[1:] if piece[:1] == " " else piece
             if piece != "\n" and (not word or word != word.strip()):
                 raise UnsafeCut(piece)
-        ids = self.whole(piece)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids
-        return ids
+        if word[-1] in STOPS and word.rstrip(STOPS)[-1:].isalpha():
+            # Letters and the marks after them are always split.
+            letters = piece.rstrip(STOPS)
+            return self[letters] + self[piece[len(letters):]]
+        if word.isalpha():
+            # One word of letters goes straight to the merges, unless it needs normalising first.
+            plain = piece if self.spaces_count else word.lower() if word.isascii() else word
+            if self.spaces_count or plain.isascii() or plain == plain.lower() and is_normalized("NFC", plain):
+                symbols = plain.replace(" ", SYMBOLS[32]) if plain.isascii() else "".join(map(SYMBOLS.__getitem__, plain.encode()))
+                return np.array([t.id for t in self.merged(symbols)], dtype="<u4").tobytes()
+        return self.whole(piece)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
