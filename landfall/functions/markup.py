@@ -44,11 +44,15 @@ def _body_of(xml: str | None) -> tuple[str | None, str | None]:
 
 
 @F.pandas_udf(BODY_TYPE)
-def _article_body(xml: pd.Series) -> pd.DataFrame:
+def _parse_bodies(xml: pd.Series) -> pd.DataFrame:
     out = [_body_of(x) for x in xml]
     return pd.DataFrame({"body": [b for b, _ in out], "reason": [r for _, r in out]})
 
 
+# Marked so that the planner keeps one evaluation when a filter and a value both use it.
+_article_body = _parse_bodies.asNondeterministic()
+
+
 def article_body(xml) -> Column:
     """struct(body, reason): stripped leading text of the root's first direct Body child.
 
@@ -115,7 +119,8 @@ def company_descriptions(rdf_xml, company_type: str = COMPANY_TYPE) -> Column:
         parsed = [_descriptions(d, company_type) for d in docs]
         return pd.DataFrame({"well_formed": [ok for ok, _ in parsed], "descriptions": [d for _, d in parsed]})
 
-    return parse(F.col(rdf_xml) if isinstance(rdf_xml, str) else rdf_xml)
+    # Marked so that the planner keeps one evaluation when several columns use it.
+    return parse.asNondeterministic()(F.col(rdf_xml) if isinstance(rdf_xml, str) else rdf_xml)
 
 
 ship_with_tasks(__name__)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.operators.matching import drop_contained, match_phrases
-from landfall.operators.ordering import bounded_broadcast
 
 PAPER_KEYS = ["paper_id", "metadata", "body_text", "ref_entries", "back_matter", "bib_entries"]
 NESTED_PARTS = PAPER_KEYS[1:]
@@ -26,6 +25,9 @@ AUTHOR = T.StructType([
     T.StructField("email", T.StringType()),
 ])
 
+# Texts of any length; only standard JSON counts.
+STRICT_JSON = {"maxStringLen": str((1 << 31) - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # The parts of a paper the author table needs; everything else stays JSON text.
 PAPER_FIELDS = T.StructType([
     T.StructField("paper_id", T.StringType()),
@@ -49,18 +51,35 @@ def base_id(member_col: str = "member") -> Column:
     return F.substring_index(F.substring_index(F.col(member_col), "/", -1), ".", 1)
 
 
+def strict_object(text: Column, fields: str | T.StructType) -> Column:
+    """``fields`` of a text that is exactly one JSON object of any length, else null.
+
+    The text is read as the only element of an array, so anything after the object makes
+    it invalid.
+    """
+    schema = f"array<struct<{fields}>>" if isinstance(fields, str) else T.ArrayType(fields)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+    return F.when(F.size(found) == 1, found[0])
+
+
 def parse_members(members: DataFrame, content_col: str = "content") -> DataFrame:
-    """Add ``_keys`` (top-level keys, null unless the text is a JSON object) and ``_doc``."""
-    return members.withColumn("_keys", F.json_object_keys(F.col(content_col))).withColumn(
-        "_doc", F.from_json(F.col(content_col), PAPER_FIELDS))
+    """Add ``_parts`` (the six top-level values as variants, null unless the text is a JSON object) and ``_doc``."""
+    text = F.col(content_col)
+    return members.withColumn("_parts", strict_object(text, ", ".join(f"{k}: variant" for k in PAPER_KEYS))).withColumn(
+        "_doc", strict_object(text, PAPER_FIELDS))
+
+
+def nested_parts() -> list[Column]:
+    """Each nested part as JSON text that parses back to the same value."""
+    return [F.to_json(f"_parts.{k}").alias(k) for k in NESTED_PARTS]
 
 
 def json_objects(members: DataFrame) -> DataFrame:
-    return parse_members(members).filter(F.col("_keys").isNotNull())
+    return parse_members(members).filter(F.col("_parts").isNotNull())
 
 
 def missing_keys() -> Column:
-    return F.filter(F.array(*[F.lit(k) for k in PAPER_KEYS]), lambda k: ~F.array_contains(F.col("_keys"), k))
+    return F.filter(F.array(*[F.when(F.col(f"_parts.{k}").isNull(), F.lit(k)) for k in PAPER_KEYS]), lambda k: k.isNotNull())
 
 
 def flatten_json(members: DataFrame) -> DataFrame:
@@ -68,8 +87,8 @@ def flatten_json(members: DataFrame) -> DataFrame:
     ok = json_objects(members).filter(F.size(missing_keys()) == 0)
     return ok.select(
         "archive", "member",
-        F.get_json_object("content", "$.paper_id").alias("paper_id"),
-        *[F.get_json_object("content", f"$.{k}").alias(k) for k in NESTED_PARTS],
+        F.col("_doc.paper_id").alias("paper_id"),
+        *nested_parts(),
     )
 
 
@@ -78,12 +97,28 @@ def member_rejects(members: DataFrame) -> DataFrame:
     parsed = parse_members(members)
     return parsed.select(
         "archive", "member",
-        F.when(F.col("_keys").isNull(), F.lit("unparseable"))
+        F.when(F.col("_parts").isNull(), F.lit("unparseable"))
         .when(F.size(missing_keys()) > 0, F.concat(F.lit("missing keys: "), F.array_join(missing_keys(), ", ")))
         .alias("reason"),
     ).filter(F.col("reason").isNotNull())
 
 
+def member_quarantine(members: DataFrame) -> DataFrame:
+    """Members that give no author rows, with the first reason that applies.
+
+    Reasons: not_json, missing_key (``missing_keys`` lists them), name_mismatch, no_authors, null_section.
+    """
+    lacking = F.array_join(missing_keys(), ", ")
+    reason = (F.when(F.col("_parts").isNull(), "not_json")
+              .when(lacking != "", "missing_key")
+              .when(~base_id().eqNullSafe(F.col("_doc.paper_id")), "name_mismatch")
+              .when(F.coalesce(F.size("_doc.metadata.authors"), F.lit(0)) <= 0, "no_authors")
+              .when(full_text_columns()["has_null_section"], "null_section"))
+    return parse_members(members).select(
+        "archive", "member", F.col("_doc.paper_id").alias("paper_id"), reason.alias("reason"),
+        F.when(reason == "missing_key", lacking).alias("missing_keys")).filter(F.col("reason").isNotNull())
+
+
 def paper_title(members: DataFrame) -> DataFrame:
     return json_objects(members).select(
         "archive", "member", F.col("_doc.paper_id").alias("paper_id"), F.col("_doc.metadata.title").alias("title"))
@@ -108,12 +143,10 @@ def full_text(members: DataFrame) -> DataFrame:
 
 
 def id_matches_filename(members: DataFrame) -> DataFrame:
-    objs = json_objects(members).withColumn("_pid_raw", F.get_json_object("content", "$.paper_id"))
-    pid = F.try_variant_get(F.try_parse_json(F.col("content")), "$.paper_id", "variant")
-    is_string = F.schema_of_variant(pid) == "STRING"
-    return objs.filter(F.col("_pid_raw").isNotNull() & is_string).select(
-        "archive", "member", F.col("_pid_raw").alias("paper_id"), base_id().alias("base_id"),
-        (base_id() == F.col("_pid_raw")).alias("matches"))
+    is_string = F.schema_of_variant("_parts.paper_id") == "STRING"
+    paper_id = F.col("_doc.paper_id")
+    return json_objects(members).filter(is_string).select(
+        "archive", "member", paper_id.alias("paper_id"), base_id().alias("base_id"), (base_id() == paper_id).alias("matches"))
 
 
 def explode_authors(members: DataFrame) -> DataFrame:
@@ -148,21 +181,15 @@ def author_fields(authors: DataFrame) -> DataFrame:
                           clean_email(F.col("email")).alias("author_email"))
 
 
-def papers_authors(members: DataFrame, lineage: list[str] = ()) -> DataFrame:
-    """Transform stage: one row per author of each kept paper member.
+def kept_papers(members: DataFrame, lineage: list[str] = ()) -> DataFrame:
+    """One row per kept paper member: title, full text and the list of authors (``_authors``).
 
-    Kept members are JSON objects with all six keys whose base name equals
-    paper_id. Papers without authors or with a null section text give no rows
-    (see ``paper_quarantine``). ``meta_filename`` is ``archive:member``.
+    Kept members are JSON objects with all six keys whose base name equals paper_id, with
+    authors and without a null section text.
     """
-    lineage = list(lineage)
-    objs = (
-        json_objects(members)
-        .filter(F.size(missing_keys()) == 0)
-        .filter(base_id() == F.col("_doc.paper_id"))
-    )
+    objs = json_objects(members).filter((F.size(missing_keys()) == 0) & (base_id() == F.col("_doc.paper_id")))
     ft = full_text_columns()
-    papers = objs.select(
+    return objs.select(
         *lineage,
         F.concat_ws(":", "archive", "member").alias("meta_filename"),
         F.col("_doc.paper_id").alias("paper_id"),
@@ -171,6 +198,17 @@ def papers_authors(members: DataFrame, lineage: list[str] = ()) -> DataFrame:
         ft["has_null_section"].alias("_null_section"),
         F.col("_doc.metadata.authors").alias("_authors"),
     ).filter(~F.col("_null_section") & (F.coalesce(F.size("_authors"), F.lit(0)) > 0))
+
+
+def papers_authors(members: DataFrame, lineage: list[str] = ()) -> DataFrame:
+    """Transform stage: one row per author of each kept paper member.
+
+    Kept members are JSON objects with all six keys whose base name equals
+    paper_id. Papers without authors or with a null section text give no rows
+    (see ``paper_quarantine``). ``meta_filename`` is ``archive:member``.
+    """
+    lineage = list(lineage)
+    papers = kept_papers(members, lineage)
     return papers.select(
         "paper_id", "title", "full_text", "meta_filename", *lineage,
         F.posexplode("_authors").alias("_pos", "_a"),
@@ -234,8 +272,7 @@ def email_countries(authors: DataFrame, countries: DataFrame) -> DataFrame:
     rows = authors.filter(email.isNotNull()).select(
         "meta_filename", "author_pos", "paper_id", domain.alias("email_domain"))
     tlds = countries.select(F.lower("tld").alias("_tld"), "country_code")
-    return rows.join(bounded_broadcast(tlds, 100_000),
-                     F.substring_index(F.col("email_domain"), ".", -1) == F.col("_tld"), "left").select(
+    return rows.join(tlds, F.substring_index(F.col("email_domain"), ".", -1) == F.col("_tld"), "left").select(
         "meta_filename", "author_pos", "paper_id", "email_domain", "country_code")
 
 
@@ -249,10 +286,8 @@ def title_countries(papers: DataFrame, countries: DataFrame) -> DataFrame:
     ``papers`` has one row per paper member (meta_filename, paper_id, title,
     full_text). A match wholly inside a longer match is ignored.
     """
-    texts = papers.select("meta_filename", "paper_id", F.lit("title").alias("matched_in"),
-                          F.col("title").alias("_text")).unionByName(
-        papers.select("meta_filename", "paper_id", F.lit("full_text").alias("matched_in"),
-                      F.col("full_text").alias("_text")))
+    places = F.array(*[F.struct(F.lit(c).alias("matched_in"), F.col(c).alias("_text")) for c in ("title", "full_text")])
+    texts = papers.select("meta_filename", "paper_id", F.inline(places))
     keys = ["meta_filename", "paper_id", "matched_in"]
     found = drop_contained(match_phrases(texts, "_text", keys, country_aliases(countries), "alias",
                                          ["country_code"]), keys)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.markup import COMPANY_TYPE, article_body, company_descriptions
+from landfall.operators.documents import strict_object
 from landfall.operators.matching import match_phrases
 
 COMPANY_COLUMNS = ["org_perm_id", "org_name", "ticker_symbol", "is_public"]
@@ -156,7 +157,7 @@ def response_rejects(responses: DataFrame, company_type: str = COMPANY_TYPE) ->
 
 def ipo_date_raw(profiles: DataFrame) -> DataFrame:
     """(org_perm_id, ipo_date_raw): the string value of hasIPODate, else null."""
-    member = F.try_variant_get(F.try_parse_json(F.col("profile")), "$.hasIPODate", "variant")
+    member = strict_object(F.col("profile"), "hasIPODate: variant")["hasIPODate"]
     raw = F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
     return profiles.select("org_perm_id", raw.alias("ipo_date_raw"))
 

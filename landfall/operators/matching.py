@@ -13,12 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.ordering import bounded_broadcast
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
-# Dictionaries up to this many rows (tens of MB) are broadcast to every task.
-BROADCAST_PHRASES = 500_000
 
 
 def tokens(text) -> Column:
@@ -69,7 +66,7 @@ def match_phrases(docs: DataFrame, text_col: str, doc_keys: list[str],
     table = phrase_table(phrases, phrase_text_col, phrase_keys)
     lengths = phrase_lengths(table)
     grams = doc_grams(docs, text_col, doc_keys, lengths)
-    return grams.join(bounded_broadcast(table, BROADCAST_PHRASES), ["_gram", "_len"]).select(
+    return grams.join(table, ["_gram", "_len"]).select(
         *doc_keys, *phrase_keys, "_start", "_len")
 
 

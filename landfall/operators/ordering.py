@@ -46,12 +46,3 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
         .drop("_pid", "_local", "_offset")
     )
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a bounded count proves it has at most ``max_rows`` rows.
-
-    Otherwise the frame is returned as is and the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

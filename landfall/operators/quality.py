@@ -164,8 +164,8 @@ def check_zscore(feed: DataFrame, threshold: float = 5.0,
                  measures: tuple[str, ...] = ("measure_one", "measure_two")) -> DataFrame:
     """Z_SCORE_ISSUE per row and measure with |value - mean| / sd_pop above ``threshold``.
 
-    A series with a null in a measure, or with zero spread, gives nothing for that
-    measure. Statistics are whole-series window aggregates: after cleaning a series
+    A series with a null or infinite value in a measure, or with zero spread, gives
+    nothing for that measure. Statistics are whole-series window aggregates: after cleaning a series
     has at most one row per calendar day, so a window partition is bounded by the
     series' span, and on a feed already partitioned by series no exchange is added.
     """
@@ -187,7 +187,7 @@ def check_zscore(feed: DataFrame, threshold: float = 5.0,
                     F.col(m).cast("double").alias("value"),
                     (F.col(m).cast("string") if dict(feed.dtypes)[m] in ("bigint", "int")
                      else F.lit(None).cast("string")).alias("int_text"),
-                    (F.abs(F.col(m).cast("double") - F.col(f"_s_{m}.mean")) / F.col(f"_s_{m}.sd")).alias("z_score"),
+                    F.try_divide(F.abs(F.col(m).cast("double") - F.col(f"_s_{m}.mean")), F.col(f"_s_{m}.sd")).alias("z_score"),
                 )
                 for m in measures
             ]
@@ -196,7 +196,7 @@ def check_zscore(feed: DataFrame, threshold: float = 5.0,
     flagged = (
         stats.select(*SERIES_KEY, "trading_datetime", per_measure)
         .select(*SERIES_KEY, "trading_datetime", "_m.*")
-        .filter(F.col("z_score") > F.lit(threshold))
+        .filter((F.col("z_score") > F.lit(threshold)) & ~F.isnan("z_score"))
     )
     value_text = F.coalesce(F.col("int_text"), float_text("value"))
     return flagged.select(

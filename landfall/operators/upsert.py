@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from landfall.operators.cleaning import FEED_KEY, keep_first
+from landfall.sinks.buckets import BucketTable
 
 SERIES_BUCKETS = 64
 
@@ -24,28 +26,29 @@ def series_bucket(buckets: int = SERIES_BUCKETS):
     return F.pmod(F.xxhash64(F.col("broker"), F.col("stock_id")), F.lit(buckets)).cast("int")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, served_folder: str, stage_folder: str,
-                order: list[str], buckets: int = SERIES_BUCKETS) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, served_folder: str, order: list[str],
+                buckets: int = SERIES_BUCKETS) -> None:
     """Merge one clean batch into the served table stored (by series bucket) in ``served_folder``.
 
-    Only the buckets holding the batch's series are read, merged and replaced
-    (dynamic partition overwrite); the merged buckets are staged first because a
-    folder cannot be read and overwritten by one job. The first batch creates
-    the table. Merging a batch twice leaves the table as it was.
+    Only the buckets holding the batch's series are read, merged and replaced, under a new
+    version that is committed last. The first batch creates the table. Merging a batch
+    twice leaves the table as it was. ``buckets`` must stay the same for a table; choose it
+    so that one bucket fits a task.
     """
+    table = BucketTable(spark, served_folder)
+    current = table.current()
     rows = batch.withColumn("bucket", series_bucket(buckets))
     touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    try:
-        served = spark.read.schema(rows.schema).parquet(served_folder).filter(F.col("bucket").isin(touched))
-    except Exception:
-        served = None
-    merge_by_key(served, rows, order).write.mode("overwrite").parquet(stage_folder)
-    (spark.read.schema(rows.schema).parquet(stage_folder).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(served_folder))
+    version = max(current.values(), default=0) + 1
+    table.write(merge_by_key(table.read(current, rows.schema, touched), rows, order), version)
+    table.commit(current | dict.fromkeys(touched, version), version)
 
 
-def read_served(spark: SparkSession, served_folder: str) -> DataFrame:
-    return spark.read.parquet(served_folder).drop("bucket")
+def read_served(spark: SparkSession, served_folder: str, schema: StructType) -> DataFrame:
+    """The served table's rows; ``schema`` is that of the merged batches."""
+    table = BucketTable(spark, served_folder)
+    stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
+    return table.read(table.current(), stored).drop("bucket")
 
 
 def delivery_day_key(archive_col: str = "archive"):

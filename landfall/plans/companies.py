@@ -65,13 +65,25 @@ def company_line(spark, base_dir):
 
 
 def companies_from_articles(spark, base_dir):
-    return entities.companies_from_articles(_t(spark, base_dir, "articles"), _t(spark, base_dir, "company_aliases"),
-                                            _t(spark, base_dir, "company_profiles"))
+    """Companies of every article; writes rejected articles and each article's lines beside them."""
+    return companies_job(spark, entities.article_rejects(_t(spark, base_dir, "articles")), entities.companies_from_articles(
+        _t(spark, base_dir, "articles"), _t(spark, base_dir, "company_aliases"), _t(spark, base_dir, "company_profiles")))
 
 
 def companies_from_responses(spark, base_dir):
-    return entities.companies_from_responses(_t(spark, base_dir, "tag_responses"),
-                                             _t(spark, base_dir, "company_profiles"))
+    """Companies of stored responses; writes rejected responses and each article's lines beside them."""
+    return companies_job(spark, entities.response_rejects(_t(spark, base_dir, "tag_responses")), entities.companies_from_responses(
+        _t(spark, base_dir, "tag_responses"), _t(spark, base_dir, "company_profiles")))
+
+
+def companies_job(spark: SparkSession, rejects: DataFrame, rows: DataFrame) -> DataFrame:
+    """Write ``rejects``, ``companies`` and ``lines`` (per article, ordered); returns the companies."""
+    root = run_dir(spark, "companies")
+    rejects.write.parquet(f"{root}/rejects")
+    rows.write.parquet(f"{root}/companies")
+    rows = spark.read.parquet(f"{root}/companies")
+    lines_per_article(rows).write.parquet(f"{root}/lines")
+    return rows
 
 
 def sort_companies(spark, base_dir):

@@ -321,7 +321,6 @@ BROKER_ALLOW_LIST_SQL = _CLEAN + """
 SELECT broker, count(*) AS n_rows, min(CAST(trading_datetime AS DATE)) AS first_day,
        max(CAST(trading_datetime AS DATE)) AS last_day
 FROM clean
-WHERE broker NOT IN ('A','B','C','D','E','F','G','H','I','J','K','L','M','N','O','P','Q','R','S','T','U','V','W','X','Y')
 GROUP BY broker
 """
 

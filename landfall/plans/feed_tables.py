@@ -139,8 +139,11 @@ def findings_union(spark, base_dir):
 
 
 def feed_validate(spark, base_dir):
-    return quality.findings_union(staged_clean(spark, base_dir)).select(
-        F.col("check_rank").cast("int"), "error_type", "error_message")
+    """All findings, written as a table in check order and read back."""
+    folder = run_dir(spark, "feed_validate")
+    (quality.findings_union(staged_clean(spark, base_dir)).orderBy(*quality.findings_sort_columns())
+     .select(F.col("check_rank").cast("int"), "error_type", "error_message").write.parquet(folder))
+    return spark.read.parquet(folder)
 
 
 def sort_findings(spark, base_dir):
@@ -188,11 +191,9 @@ def missing_deliveries(spark, base_dir):
     return monitoring.missing_deliveries(loan_rows(spark, base_dir))
 
 
-def broker_allow_list(spark, base_dir, allowed=None):
-    # Without a list of its own the report uses the single-letter upper-case codes
-    # A to Y as the allowed brokers; Z and every variant spelling fall outside.
-    allowed = allowed if allowed is not None else [chr(c) for c in range(ord("A"), ord("Z"))]
-    return monitoring.broker_allow_list(clean_loan_rows(spark, base_dir), allowed)
+def broker_allow_list(spark, base_dir, allowed=()):
+    """Brokers outside ``allowed``; without a list that is every broker."""
+    return monitoring.broker_allow_list(clean_loan_rows(spark, base_dir), list(allowed))
 
 
 # ---------------------------------------------------------------- approximate

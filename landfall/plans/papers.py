@@ -13,7 +13,7 @@ from landfall.plans.feed_archives import raise_on_rejects
 from landfall.session import ensure_checkpoints, run_dir
 from landfall.sinks.tables import replace_table
 from landfall.sources.archives import scan_paper_archives
-from landfall.sources.lineage import lineage_columns, ms_instant
+from landfall.sources.lineage import ms_instant
 from landfall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,16 @@ def authors_of_files(spark, base_dir) -> DataFrame:
 # ---------------------------------------------------------------- unpacked members
 
 
+def paper_member_quarantine(spark, base_dir):
+    """Unpacked paper members that give no author rows, each with its reason."""
+    return documents.member_quarantine(paper_members(spark, base_dir))
+
+
 def flatten_json(spark, base_dir):
-    return documents.flatten_json(paper_members(spark, base_dir))
+    """Parts of every complete paper; members that are not, are set aside with a reason."""
+    members = paper_members(spark, base_dir)
+    documents.member_rejects(members).write.parquet(run_dir(spark, "flatten_json_rejects"))
+    return documents.flatten_json(members)
 
 
 def paper_title(spark, base_dir):
@@ -64,7 +72,11 @@ def author_fields(spark, base_dir):
 
 
 def papers_authors(spark, base_dir):
-    return authors_of_files(spark, base_dir).select(*AUTHOR_COLUMNS, "meta_filename")
+    """The author table, written beside the members that were set aside or skipped."""
+    root = run_dir(spark, "papers_authors")
+    paper_member_quarantine(spark, base_dir).write.parquet(f"{root}/quarantine")
+    authors_of_files(spark, base_dir).select(*AUTHOR_COLUMNS, "meta_filename").write.parquet(f"{root}/authors")
+    return spark.read.parquet(f"{root}/authors")
 
 
 def email_count(spark, base_dir):
@@ -81,8 +93,7 @@ def email_countries(spark, base_dir):
 
 def kept_papers(spark, base_dir) -> DataFrame:
     """One row per kept paper member: the author table's paper-level columns."""
-    return authors_of_files(spark, base_dir).filter(F.col("author_pos") == 1).select(
-        "meta_filename", "paper_id", "title", "full_text")
+    return documents.kept_papers(paper_members(spark, base_dir)).select("meta_filename", "paper_id", "title", "full_text")
 
 
 def title_countries(spark, base_dir):
@@ -108,15 +119,16 @@ def paper_files_of_archives(archives: DataFrame) -> DataFrame:
 
 def zip_json_scan(archives: DataFrame) -> DataFrame:
     members = paper_files_of_archives(archives).filter(F.col("kind") == "member")
-    doc = F.from_json(F.col("content"), documents.PAPER_FIELDS)
+    members = documents.parse_members(members)
+    doc, parts = F.col("_doc"), F.col("_parts")
     return members.select(
         "path", "member",
         doc["paper_id"].alias("paper_id"),
         doc["metadata"]["title"].alias("title"),
         F.size(doc["metadata"]["authors"]).alias("_na"),
         F.size(doc["body_text"]).alias("_ns"),
-        F.get_json_object("content", "$.metadata.authors").alias("_ra"),
-        F.get_json_object("content", "$.body_text").alias("_rb"),
+        F.try_variant_get(parts["metadata"], "$.authors", "variant").alias("_ra"),
+        parts["body_text"].alias("_rb"),
         "member_bytes",
     ).select(
         "path", "member", "paper_id", "title",
@@ -128,22 +140,24 @@ def zip_json_scan(archives: DataFrame) -> DataFrame:
 
 def papers_parse(archives: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
     """Extract stage: kept members of accepted archives, nested parts as JSON text, lineage."""
-    at = ms_instant(ingested_at)
-    stamped = archives.select("path", "content", *lineage_columns(at))
-    members = (
-        paper_files_of_archives(stamped.select("path", "content"))
-        .filter((F.col("kind") == "member") & (F.col("parse_status") == "ok") & F.col("name_matches"))
-    )
-    lineage = stamped.select("path", "meta_sha1_hash", "meta_ingested_at")
-    return members.join(lineage, "path").select(
+    members = paper_files_of_archives(archives).filter(
+        (F.col("kind") == "member") & (F.col("parse_status") == "ok") & F.col("name_matches"))
+    return documents.parse_members(members).select(
         F.col("json_paper_id").alias("paper_id"),
-        *[F.get_json_object("content", f"$.{k}").alias(k) for k in documents.NESTED_PARTS],
+        *documents.nested_parts(),
         "meta_sha1_hash",
         F.concat_ws(":", "path", "member").alias("meta_filename"),
-        "meta_ingested_at",
+        F.lit(ms_instant(ingested_at)).cast("timestamp").alias("meta_ingested_at"),
     )
 
 
+def accepted_members(scan: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
+    """Members of the archives that pass the parse rules, with lineage."""
+    return scan.filter((F.col("kind") == "member") & (F.col("parse_status") == "ok")).select(
+        F.col("path").alias("archive"), "member", "content", "meta_sha1_hash",
+        F.lit(ms_instant(ingested_at)).cast("timestamp").alias("meta_ingested_at"))
+
+
 def ingest_papers(spark: SparkSession, archives: DataFrame, output_root: str,
                   ingested_at: dt.datetime | None = None, served_table: str = "cord19__transformed",
                   on_error: str = "quarantine") -> str:
@@ -157,19 +171,13 @@ def ingest_papers(spark: SparkSession, archives: DataFrame, output_root: str,
     job once the rejects are written.
     """
     at = ms_instant(ingested_at)
-    stamped = archives.select("path", "content", *lineage_columns(at))
-    scanned = paper_files_of_archives(stamped.select("path", "content"))
+    scanned = paper_files_of_archives(archives)
     scanned.write.mode("overwrite").parquet(f"{output_root}/scan")
     scan = spark.read.parquet(f"{output_root}/scan")
     scan.filter((F.col("kind") == "status") & (F.col("parse_status") != "ok")).select(
         "path", F.col("parse_status").alias("reason")).write.mode("overwrite").parquet(f"{output_root}/rejects")
 
-    lineage = stamped.select("path", "meta_sha1_hash", "meta_ingested_at")
-    members = (
-        scan.filter((F.col("kind") == "member") & (F.col("parse_status") == "ok"))
-        .join(lineage, "path")
-        .select(F.col("path").alias("archive"), "member", "content", "meta_sha1_hash", "meta_ingested_at")
-    )
+    members = accepted_members(scan, at)
     documents.name_mismatches(members).write.mode("overwrite").parquet(f"{output_root}/skipped")
     documents.paper_quarantine(members).write.mode("overwrite").parquet(f"{output_root}/quarantine")
     if on_error == "fail":
@@ -178,7 +186,7 @@ def ingest_papers(spark: SparkSession, archives: DataFrame, output_root: str,
     kept = documents.json_objects(members).filter(documents.base_id() == F.col("_doc.paper_id"))
     kept.select(
         F.col("_doc.paper_id").alias("paper_id"),
-        *[F.get_json_object("content", f"$.{k}").alias(k) for k in documents.NESTED_PARTS],
+        *documents.nested_parts(),
         "meta_sha1_hash", F.concat_ws(":", "archive", "member").alias("meta_filename"), "meta_ingested_at",
     ).write.mode("overwrite").parquet(f"{output_root}/parsed")
 
@@ -212,7 +220,9 @@ def zip_json_scan_query(spark, base_dir):
 
 
 def papers_parse_query(spark, base_dir):
-    return papers_parse(paper_archives(spark, base_dir))
+    folder = run_dir(spark, "papers_parsed")
+    papers_parse(paper_archives(spark, base_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def papers_ingest(spark, base_dir):

@@ -11,6 +11,8 @@ from landfall.session import run_dir
 from landfall.sinks.csv import read_stage_csv, write_stage_csv
 from landfall.sinks.tables import table_load as load_table
 
+UPSERT_ORDER = ["meta_filename", "row_no"]
+
 
 def stage_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = papers.papers_authors(spark, base_dir)
@@ -35,20 +37,18 @@ def feed_quality_gate(spark: SparkSession, base_dir: str, raise_on_findings: boo
 
 
 def feed_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Served feed table built by merging delivery-day batches into an empty table.
-
-    Each batch is the rows of one delivery day (the yyyy/mm/dd of the archive
-    path), cleaned by the feed rules, and merged by key with the earliest row in
-    file order winning. Because that rule takes a minimum, merges commute: the
-    batches are cleaned in parallel (the day is part of the cleaning key) and
-    merged into the served table in one pass, which equals merging them one at a
-    time oldest first. ``upsert.merge_batch`` merges a single incoming batch
-    into a stored served table, replacing only the series buckets it touches.
+    """Served feed table built by merging delivery days, oldest first.
+
+    Batches are the rows of one delivery day (the yyyy/mm/dd of the archive path), cleaned
+    by the feed rules. Keeping the earliest row commutes, so all days but the newest are
+    cleaned side by side and merged as one batch; the newest day is merged after them.
     """
     rows = feed_tables.loan_rows(spark, base_dir).withColumn("_day", upsert.delivery_day_key())
-    batches = cleaning.clean_feed(rows, carry=["_day"], keep_row_no=True, extra_key=["_day"])
-    served = upsert.merge_by_key(None, batches.drop("_day"), ["meta_filename", "row_no"])
+    newest = rows.agg(F.max("_day")).first()[0] or ""
     folder = run_dir(spark, "feed_upsert")
-    served.select("broker", "stock_id", "trading_datetime", "measure_one", "measure_two",
-                  F.col("meta_filename").alias("source_archive")).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    for days in (F.col("_day") < newest, F.col("_day") == newest):
+        cleaned = cleaning.clean_feed(rows.where(days), carry=["_day"], keep_row_no=True, extra_key=["_day"]).drop("_day")
+        batch = upsert.merge_by_key(None, cleaned, UPSERT_ORDER)
+        upsert.merge_batch(spark, batch, folder, UPSERT_ORDER)
+    return upsert.read_served(spark, folder, batch.schema).select(
+        "broker", "stock_id", "trading_datetime", "measure_one", "measure_two", F.col("meta_filename").alias("source_archive"))

@@ -1,0 +1,64 @@
+"""Tables kept in hash buckets, where a batch replaces the buckets it touches.
+
+A batch writes its buckets under a new version and then commits a small list that names
+the current version of every bucket. Nothing that a reader may use is overwritten, so a
+batch that stops half-way leaves the table as it was and can run again.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import or_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def read_if_there(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame | None:
+    """The Parquet rows of ``folder``, or None when there is no such folder; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+class BucketTable:
+    """Rows with a column ``bucket``, stored under ``folder``/rows by version and bucket."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.rows, self.versions = spark, f"{folder}/rows", f"{folder}/versions"
+
+    def current(self, below: int | None = None) -> dict[int, int]:
+        """Version of each bucket as of the last commit (before version ``below``)."""
+        log = read_if_there(self.spark, self.versions, "bucket int, held long, version long")
+        if log is None:
+            return {}
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        last = log.agg(F.max("version")).first()[0]
+        return {} if last is None else {r["bucket"]: r["held"] for r in log.where(F.col("version") == last).collect()}
+
+    def read(self, current: dict[int, int], schema: T.StructType | str, buckets: list[int] | None = None) -> DataFrame:
+        """Rows (with ``bucket``) of the given versions, optionally of some buckets only."""
+        by_version: dict[int, list[int]] = {}
+        for bucket, version in current.items():
+            if buckets is None or bucket in buckets:
+                by_version.setdefault(version, []).append(bucket)
+        none = self.spark.createDataFrame([], schema)
+        if not by_version:
+            return none
+        stored = T.StructType([*none.schema.fields, T.StructField("version", T.LongType())])
+        wanted = reduce(or_, ((F.col("version") == v) & F.col("bucket").isin(b) for v, b in by_version.items()))
+        return self.spark.read.schema(stored).parquet(self.rows).where(wanted).select(*none.columns)
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.rows}/version={version}")
+
+    def commit(self, current: dict[int, int], version: int) -> None:
+        """Make ``current`` the table's state; one file, so it appears at once or not at all."""
+        rows = self.spark.createDataFrame([*current.items()], "bucket int, held long")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.versions}/version={version}")

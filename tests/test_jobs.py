@@ -106,20 +106,20 @@ def test_merge_batches_one_at_a_time(spark, tmp_path):
         "d/2024/01/02/x.zip": [(1, 5, "2024-01-02", "B", 9.9, 9), (2, 7, "2024-01-01", "C", 3.5, 3)],
         "d/2024/01/04/x.zip": [(1, 5, "2024-01-03", "B", 4.5, 4), (2, 6, "2024-01-02", "B", 8.8, 8)],
     }
-    served, stage = str(tmp_path / "served"), str(tmp_path / "stage")
+    served = str(tmp_path / "served")
     batches = {}
     for i, (archive, rows) in enumerate(sorted(days.items())):
         frame = spark.createDataFrame([(archive, *r) for r in rows], cols)
         batches[archive] = cleaning.clean_feed(frame, keep_row_no=True).select(
             "broker", "stock_id", "trading_datetime", "measure_one", "meta_filename", "row_no")
-        upsert.merge_batch(spark, batches[archive], served, f"{stage}/{i}", ["meta_filename", "row_no"])
-    first = sorted(tuple(r) for r in upsert.read_served(spark, served).collect())
+        upsert.merge_batch(spark, batches[archive], served, ["meta_filename", "row_no"])
+    first = sorted(tuple(r) for r in upsert.read_served(spark, served, batches["d/2024/01/03/x.zip"].schema).collect())
     allrows = spark.createDataFrame([(a, *r) for a, rs in days.items() for r in rs], cols)
     expected = sorted(tuple(r) for r in cleaning.clean_feed(allrows, keep_row_no=True).select(
         "broker", "stock_id", "trading_datetime", "measure_one", "meta_filename", "row_no").collect())
     assert first == expected
-    upsert.merge_batch(spark, batches["d/2024/01/03/x.zip"], served, f"{stage}/again", ["meta_filename", "row_no"])
-    assert sorted(tuple(r) for r in upsert.read_served(spark, served).collect()) == first
+    upsert.merge_batch(spark, batches["d/2024/01/03/x.zip"], served, ["meta_filename", "row_no"])
+    assert sorted(tuple(r) for r in upsert.read_served(spark, served, batches["d/2024/01/03/x.zip"].schema).collect()) == first
 
 
 def test_feed_job_twice_gives_the_same_tables(spark, sf0001, tmp_path):
