@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
@@ -87,10 +87,11 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     (null, empty) have n_words 0 and a null score. Rows that share a doc_id are scored as one document.
     """
     spark = docs.sparkSession
-    counts = word_counts(docs)
-    # Bounded by ``vocabulary``, so it may pass through the driver.
-    top = counts.orderBy(F.desc("times"), "word").limit(vocabulary).collect()
-    totals = docs.groupBy().agg(F.count(F.lit(1)).alias("docs")).first()["docs"], counts.agg(F.sum("times")).first()[0] or 0
+    seen = Observation()
+    # Bounded by ``vocabulary``, so it may pass through the driver; the total is taken on the way.
+    top = (word_counts(docs).observe(seen, F.sum("times").alias("words"))
+           .orderBy(F.desc("times"), "word").limit(vocabulary).collect())
+    totals = docs.count(), seen.get["words"] or 0
     known = sum(row["times"] for row in top)
     single = spark.createDataFrame(
         [(OTHER, float(max(1, totals[1] - known))), *((i, float(row["times"])) for i, row in enumerate(top, 1)), (len(top) + 1, float(max(1, totals[0])))],
