@@ -9,6 +9,7 @@ cost. Texts that cannot be cut safely go through the tokenizer whole.
 from __future__ import annotations
 
 import hashlib
+from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
@@ -72,7 +73,8 @@ class PieceIds(dict):
             plain = piece if self.spaces_count else word.lower() if word.isascii() else word
             if self.spaces_count or plain.isascii() or plain == plain.lower() and is_normalized("NFC", plain):
                 symbols = plain.replace(" ", SYMBOLS[32]) if plain.isascii() else "".join(map(SYMBOLS.__getitem__, plain.encode()))
-                return np.array([t.id for t in self.merged(symbols)], dtype="<u4").tobytes()
+                ids = [t.id for t in self.merged(symbols)]
+                return pack(f"<{len(ids)}I", *ids)
         return self.whole(piece)
 
     def whole(self, text: str) -> bytes:
