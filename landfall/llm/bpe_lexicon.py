@@ -3,7 +3,7 @@
 The corpus's most frequent words are compiled, with their ids, into a minimal acyclic
 transducer: an automaton that shares prefixes and suffixes and whose arcs add up to the
 word's number. Workers map it into memory and look up many words at once. Words it lacks
-are merged exactly, by the vocabulary's merge ranks.
+are merged exactly, by the tokenizer's own merges.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import mmap
 import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +32,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 FREQUENT_WORDS = 50_000
 #: Distinct words a task counts, or a worker remembers, before it starts afresh.
 REMEMBERED = 1_000_000
-#: Longer words are merged one by one with a queue instead of many at once.
+#: Longer words, in bytes, are left out of the lexicon.
 LONG_WORD = 64
 
 
 class Vocabulary:
-    """Token bytes, merge ranks and special tokens of a byte-level BPE tokenizer file."""
+    """Token bytes, merges and special tokens of a byte-level BPE tokenizer file."""
 
     def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
         held = json.loads(tokenizer_json)
-        ids, merges = held["model"]["vocab"], held["model"]["merges"]
+        ids = held["model"]["vocab"]
         to_byte = {c: b for b, c in SYMBOLS.items()}
         self.special = {t["content"]: t["id"] for t in held["added_tokens"]}
         self.tokens = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
@@ -48,76 +51,17 @@ class Vocabulary:
             self.tokens[number] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
         for token, number in self.special.items():
             self.tokens[number] = token.encode()
-        self.byte_ids = np.array([ids[SYMBOLS[b]] for b in range(256)], dtype=np.int64)
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
-        keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], dtype=np.int64)
-        made = np.array([ids[a + b] for a, b in pairs], dtype=np.int64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.ranks, self.made = keys[order], order.astype(np.int64), made[order]
-        self.never = len(pairs)
-
-    def pair_places(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of merging each pair (``never`` when it does not merge) and its place in the table."""
-        keys = left << 32 | right
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.ranks[at], self.never), at
-
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word by its merges alone: lowest rank first, then leftmost."""
-        out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
-        lengths = np.array([len(w) for w in words])
-        for length in np.unique(lengths):
-            numbers = np.flatnonzero(lengths == length)
-            if length > LONG_WORD:
-                for n in numbers:
-                    out[n] = self.merge_long(words[n])
-                continue
-            tokens = self.byte_ids[np.frombuffer(b"".join(words[n] for n in numbers), np.uint8).reshape(len(numbers), length)]
-            while tokens.shape[1] > 1:
-                ranks, places = self.pair_places(tokens[:, :-1], tokens[:, 1:])
-                best = ranks.argmin(axis=1)
-                rows = np.arange(len(numbers))
-                going = ranks[rows, best] < self.never
-                for n, own in zip(numbers[~going], tokens[~going]):
-                    out[n] = own
-                numbers, tokens, best = numbers[going], tokens[going], best[going]
-                rows = np.arange(len(numbers))
-                tokens[rows, best] = self.made[places[going][rows, best]]
-                columns = np.arange(tokens.shape[1] - 1)
-                tokens = np.take_along_axis(tokens, columns + (columns > best[:, None]), axis=1)
-            for n, own in zip(numbers, tokens):
-                out[n] = own
-        return out
-
-    def merge_long(self, word: bytes) -> np.ndarray:
-        import heapq
-
-        tokens = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        table = kept("merges_" + hashlib.sha1(self.keys.tobytes()).hexdigest(), lambda: dict(
-            zip(self.keys.tolist(), zip(self.ranks.tolist(), self.made.tolist()))))
-        queue = [(*found, i, tokens[i], tokens[i + 1]) for i in range(len(tokens) - 1)
-                 if (found := table.get(tokens[i] << 32 | tokens[i + 1]))]
-        queue = [(rank, i, made, a, b) for rank, made, i, a, b in queue]
-        heapq.heapify(queue)
-        while queue:
-            _, i, made, a, b = heapq.heappop(queue)
-            j = after[i]
-            if tokens[i] != a or j >= len(tokens) or tokens[j] != b:
-                continue
-            tokens[i], tokens[j] = made, -1
-            after[i] = after[j]
-            if after[i] < len(tokens):
-                before[after[i]] = i
-            for left in (before[i], i):
-                right = after[left] if left >= 0 else len(tokens)
-                if right < len(tokens) and (found := table.get(tokens[left] << 32 | tokens[right])):
-                    heapq.heappush(queue, (found[0], left, found[1], tokens[left], tokens[right]))
-        return np.array([t for t in tokens if t >= 0], dtype=np.int64)
-
-
-def compile_lexicon(entries: dict[bytes, np.ndarray]) -> bytes:
-    """The minimal acyclic transducer of ``entries`` (word to ids), as one block of bytes.
+        self.model = Tokenizer.from_str(tokenizer_json).model
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word by its merges alone, as 32-bit little-endian bytes."""
+        merged = self.model.tokenize
+        found = ([t.id for t in merged(w.decode("latin-1").translate(SYMBOLS))] for w in words)
+        return [pack(f"<{len(ids)}i", *ids) for ids in found]
+
+
+def compile_lexicon(entries: dict[bytes, bytes]) -> bytes:
+    """The minimal acyclic transducer of ``entries`` (word to 32-bit ids), as one block of bytes.
 
     Words enter in sorted order; when the next word leaves a branch, the branch's states are
     replaced by equal ones that exist already. Each arc carries how many words come before
@@ -163,7 +107,7 @@ def compile_lexicon(entries: dict[bytes, np.ndarray]) -> bytes:
             sums.append(passed)
             passed += beyond[target]
     order = np.argsort(np.array(keys, dtype=np.int64))
-    ids = [entries[w] for w in words]
+    ids = [np.frombuffer(entries[w], "<i4") for w in words]
     parts = [np.array(keys, np.int64)[order], np.array(targets, np.int64)[order], np.array(sums, np.int64)[order],
              np.array([final[s] for s in states], np.int64), np.cumsum([0, *map(len, ids)]).astype(np.int64),
              np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)]
@@ -263,7 +207,7 @@ class LexiconEncoder:
         numbers = self.lexicon.find(as_bytes)
         unseen = np.flatnonzero(numbers < 0).tolist()
         for n, own in zip(unseen, self.vocabulary.merge([as_bytes[n] for n in unseen])):
-            ids[distinct[n]] = own.astype("<i4").tobytes()
+            ids[distinct[n]] = own
         for n in np.flatnonzero(numbers >= 0).tolist():
             ids[distinct[n]] = self.lexicon.entry(numbers[n])
         return ids
