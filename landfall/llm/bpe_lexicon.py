@@ -29,9 +29,12 @@ ship_with_tasks(__name__)
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FREQUENT_WORDS = 50_000
-#: Distinct words a task counts, or a worker remembers, before it starts afresh.
-REMEMBERED = 1_000_000
+#: A frequent word occurs once in so many bytes of text or more often, which bounds the lexicon.
+FREQUENT_EVERY = 1_000_000
+#: Distinct words a task counts, or a worker remembers, before it starts afresh (about 250 bytes each).
+REMEMBERED = 400_000
+#: Texts that are encoded or decoded together.
+TEXTS = 300
 #: Longer words, in bytes, are left out of the lexicon.
 LONG_WORD = 64
 
@@ -213,8 +216,12 @@ class LexiconEncoder:
         return ids
 
 
-def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
-    """The corpus's most frequent words as the tokenizer splits them, over all of ``docs`` (text)."""
+def frequent_words(docs: DataFrame, every: int = FREQUENT_EVERY) -> list[str]:
+    """Words, as the tokenizer splits them, that ``docs`` (text) hold once in ``every`` bytes or more often.
+
+    All texts are counted. There can be no more than ``every`` such words, however large the
+    corpus is, so they may pass through the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -240,17 +247,41 @@ def frequent_words(docs: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
         yield words()
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, times long")
-    # At most ``limit`` short rows reach the driver.
-    top = (counted.where(F.octet_length("word") <= LONG_WORD).groupBy("word").agg(F.sum("times").alias("times"))
-           .orderBy(F.desc("times"), "word").limit(limit).collect())
-    return [row["word"] for row in top]
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    frequent = (counted.where(F.octet_length("word") <= LONG_WORD).groupBy("word").agg(F.sum("times").alias("times"))
+                .where(F.col("times") >= size / every))
+    return [row["word"] for row in frequent.select("word").collect()]
+
+
+def encoded(batches: Iterator[pa.RecordBatch], encoder: LexiconEncoder) -> Iterator[pa.RecordBatch]:
+    """Batches (doc_id, ids) of batches (doc_id, text), a few hundred texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            own = batch.slice(at, TEXTS)
+            ids = encoder.encode(own.column(1).to_pylist())
+            stops = np.cumsum([0, *(len(x) // 4 for x in ids)])
+            yield pa.RecordBatch.from_arrays([own.column(0), pa.ListArray.from_arrays(
+                pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))], names=["doc_id", "ids"])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Batches (doc_id, ids, text) of batches (doc_id, ids)."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            own = batch.slice(at, TEXTS)
+            lists = own.column("ids")
+            values, stops = lists.values.to_numpy(), lists.offsets.to_numpy()
+            texts = [b"".join(map(tokens.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")
+                     for a, b in zip(stops[:-1], stops[1:])]
+            yield pa.RecordBatch.from_arrays([own.column("doc_id"), lists, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str, words: list[str]) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_json: str, words: list[str], decode: bool = False) -> DataFrame:
     """doc_id and ids (array) of each whole text of ``docs`` (doc_id, text).
 
     ``words`` is the lexicon to compile, usually ``frequent_words``; it changes the speed,
-    never the ids. Null and empty texts give no ids.
+    never the ids. Null and empty texts give no ids. With ``decode``, a column ``text`` holds what
+    the ids decode to; the worker that encodes a text then decodes it too.
     """
     vocabulary = Vocabulary(tokenizer_json)
     entries = [w.encode() for w in words if w not in vocabulary.special]
@@ -260,30 +291,19 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, words: list[str]) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(name, lambda: LexiconEncoder(Vocabulary(shared.value[0]), Lexicon(shared.value[1])))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                own = batch.slice(at, 1000)
-                ids = encoder.encode(own.column(1).to_pylist())
-                stops = np.cumsum([0, *(len(x) // 4 for x in ids)])
-                yield pa.RecordBatch.from_arrays([own.column(0), pa.ListArray.from_arrays(
-                    pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))], names=["doc_id", "ids"])
+        ids = encoded(batches, encoder)
+        return decoded(ids, encoder.vocabulary.tokens) if decode else ids
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        encode, "doc_id long, ids array<int>" + ", text string" * decode)
 
 
-def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
+def decode_documents(ids: DataFrame, tokenizer_json: str) -> DataFrame:
     """doc_id, ids and text of encoded documents (doc_id, ids), special tokens included."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = ids.sparkSession.sparkContext.broadcast(tokenizer_json)
     name = "tokens_" + hashlib.sha1(tokenizer_json.encode()).hexdigest()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = kept(name, lambda: Vocabulary(shared.value).tokens)
-        for batch in batches:
-            lists = batch.column("ids")
-            values, stops = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [b"".join(map(tokens.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")
-                     for a, b in zip(stops[:-1], stops[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
+        return decoded(batches, kept(name, lambda: Vocabulary(shared.value).tokens))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return ids.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -55,8 +55,7 @@ def lexicon_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document with the lexicon tokenizer; digests of ids and text."""
     docs = read_table(spark, sf_dir, "documents")
     tokenizer = words.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    encoded = bpe_lexicon.encode_documents(docs, tokenizer, bpe_lexicon.frequent_words(docs))
-    return bpe_lexicon.decode_documents(encoded, tokenizer).select(
+    return bpe_lexicon.encode_documents(docs, tokenizer, bpe_lexicon.frequent_words(docs), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
