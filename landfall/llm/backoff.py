@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
+from landfall.session import run_dir
 
 ship_with_tasks(__name__)
 
@@ -51,6 +52,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> list[Row]:
+    """At most ``limit`` rows of ``counts`` (word, times): whole frequency classes, the most frequent first.
+
+    A class spans about one percent of frequency, so only a few thousand class sizes and the
+    chosen words reach the driver. The class that would exceed ``limit`` is left out whole.
+    """
+    grade = F.floor(F.log2("times") * 64)
+    sizes = counts.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect()
+    held, least = 0, None
+    for row in sizes:
+        held += row["count"]
+        if held > limit:
+            break
+        least = row["grade"]
+    return [] if least is None else sorted(counts.where(grade >= least).collect(), key=lambda row: (-row["times"], row["word"]))
+
+
 def word_pairs(docs: DataFrame, words: list[str]) -> DataFrame:
     """doc_id, pair and times: each distinct pair of neighbouring words of a document.
 
@@ -88,9 +106,9 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     """
     spark = docs.sparkSession
     seen = Observation()
-    # Bounded by ``vocabulary``, so it may pass through the driver; the total is taken on the way.
-    top = (word_counts(docs).observe(seen, F.sum("times").alias("words"))
-           .orderBy(F.desc("times"), "word").limit(vocabulary).collect())
+    counted = f"{run_dir(spark, 'backoff')}/words"
+    word_counts(docs).observe(seen, F.sum("times").alias("words")).write.parquet(counted)
+    top = most_frequent(spark.read.parquet(counted), vocabulary)
     totals = docs.count(), seen.get["words"] or 0
     known = sum(row["times"] for row in top)
     single = spark.createDataFrame(
