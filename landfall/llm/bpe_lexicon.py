@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A frequent word occurs once in so many bytes of text or more often, which bounds the lexicon.
 FREQUENT_EVERY = 1_000_000
 #: Distinct words a task counts, or a worker remembers, before it starts afresh (about 250 bytes each).
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 #: Texts that are encoded or decoded together.
 TEXTS = 300
 #: Longer words, in bytes, are left out of the lexicon.
@@ -195,11 +195,14 @@ class LexiconEncoder:
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
         new = set().union(*cut).difference(self.pieces)
+        plain = {x for x in new if x[x[:1] == " ":].isalpha()}  # one word each
+        new -= plain
         unsafe = {x for x in new if x != "\n" and not is_self_contained(x)}
         whole = {n: self.words(t) for n, (t, own) in enumerate(zip(texts, cut))
                  if t and ("\0" in t or unsafe and not unsafe.isdisjoint(own))}
         added = {x: split_piece(x, self.words) for x in new - unsafe}
-        ids = self.word_ids(set().union(*added.values(), *whole.values()))
+        ids = self.word_ids(plain.union(*added.values(), *whole.values()))
+        self.pieces.update((x, ids[x]) for x in plain)
         self.pieces.update((x, b"".join([ids[w] for w in own])) for x, own in added.items())
         return [b"".join([ids[w] for w in whole[n]] if n in whole else map(self.pieces.__getitem__, own)) for n, own in enumerate(cut)]
 
