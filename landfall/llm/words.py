@@ -21,7 +21,8 @@ ship_with_tasks(__name__)
 
 #: Distinct pieces in each of the two generations a worker remembers (about 250 bytes each).
 GENERATION = 700_000
-STOPS = ".,;:!?"
+#: Marks that may follow a word and are no part of special tokens.
+STOPS = ".,;:!?*#$%&"
 
 
 def byte_symbols() -> dict[int, str]:
