@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
+#: Texts that are encoded together.
+TEXTS = 500
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, spaces_count: bool = True) -> None:
@@ -42,10 +44,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         encoder = piece_ids(shared.value, spaces_count)
         end = np.array([end_id], dtype="<u4").tobytes()
         before = 0
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
             ids = [encoder.encode(text) + end for text in batch.column(1).to_pylist()]
-            if not ids:
-                continue
             lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             stops = np.cumsum(lengths)
             tokens = pa.ListArray.from_arrays(

@@ -20,7 +20,7 @@ from landfall.llm.workers import kept
 ship_with_tasks(__name__)
 
 #: Distinct pieces in each of the two generations a worker remembers (about 250 bytes each).
-GENERATION = 700_000
+GENERATION = 500_000
 #: Marks that may follow a word and are no part of special tokens.
 STOPS = ".,;:!?*#$%&"
 
