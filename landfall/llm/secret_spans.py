@@ -2,14 +2,16 @@
 
 Known kinds are assignments to names such as ``password``, access key ids and long
 hexadecimal runs. A test battery adds other strings: each long run of key characters gets
-an encoding, and its letters are tested for uniformity, runs and serial correlation. What
-passes as random is reported only where its length class keeps the expected share of
-false reports under a limit (Benjamini-Hochberg over the whole corpus). Everything is built
-from Spark's own functions.
+an encoding, and its letters are tested for uniformity, runs and serial correlation. The
+three together give the chance that an ordinary string looks as random. Strings are reported
+only as far as the expected share of false reports in their encoding stays under a limit
+(Benjamini-Hochberg over the whole corpus). Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,22 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
 
-#: Alphabets of the encodings, with how much more uneven ordinary strings are in them: the size
-#: of the alphabet times the chance that two letters of such a string are equal, less one.
 ENCODINGS = {
-    "hex": ("0123456789abcdef", 0.6),
-    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.2),
+    "hex": "0123456789abcdef",
+    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Letters of English words, in percent.
+FREQUENT = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (
+    12.7, 9.1, 8.2, 7.5, 7.0, 6.7, 6.3, 6.1, 6.0, 4.3, 4.0, 2.8, 2.8, 2.4, 2.4, 2.2, 2.0, 2.0, 1.9, 1.5, 1.0, 0.8, 0.15, 0.15, 0.1, 0.07)))
+#: Chance that an ordinary string changes between small letters, capitals and digits after a
+#: character, and its share of other characters.
+CHANGE, OTHER = 0.1, 0.06
 #: Standard deviations from chance at which the runs and correlation tests reject randomness.
 REJECT = 3.3
-#: Lower ends of the length classes.
-LENGTHS = (20, 32, 48, 80)
+#: Ordinary strings are taken to spread so many times as widely in these two tests.
+SPREAD = 3
+LEAST = 20
 #: p-values are counted in steps of a tenth of a power of ten, down to 10 ** -30.
 STEPS = 300
 
@@ -53,38 +60,66 @@ def _found(text: Column, pattern: str, kind: int, passes=None, value_group: int
     return F.when(text.rlike(pattern), F.aggregate(cut, begin, step, lambda s: s["spans"])).otherwise(F.array().cast(SPANS))
 
 
-def _below(z: Column) -> Column:
-    """Chance that a standard normal value lies below z (relative error of a few percent in the tail)."""
-    tail = F.exp(-z * z / 2) / (-z * 2.5066282746) * (1 - 1 / (z * z))
-    return F.when(z < -3, tail).otherwise(1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z)))
+def _surprise(alphabet: str) -> list[float]:
+    """Log of how much likelier each letter is in a random string than in an ordinary one at a place of its class."""
+    def weight(c: str) -> float:
+        return 0.95 * FREQUENT[c.lower()] / 100 + 0.05 / 26 if c.isalpha() else 1
+
+    def group(c: str) -> tuple[bool, bool, bool]:
+        return c.islower(), c.isupper(), c.isdigit()
+
+    other = OTHER if "+" in alphabet else 0
+    return [-log(len(alphabet) * weight(c) / sum(weight(x) for x in alphabet if group(x) == group(c)) * (1 - other if c.isalnum() else other))
+            for c in alphabet]
+
+
+def _encoding(token: Column) -> Column:
+    """Place in ENCODINGS of the smallest alphabet that holds the token."""
+    plain = F.rtrim(token, F.lit("="))
+    return F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 0).when(plain.rlike("^[A-Z2-7]+$"), 1).otherwise(2)
 
 
 def chance_of_ordinary(token: Column) -> Column:
-    """p-value of an ordinary string looking as random as ``token``; 1 if it fails a randomness test."""
+    """Upper bound of the chance that an ordinary string looks as random as ``token``; 1 if it fails a randomness test.
+
+    Ordinary strings have the letters of words and seldom change between small letters, capitals
+    and digits. The likelihood ratio of random letters to them exceeds x with a chance of at most 1 / x.
+    """
     plain = F.rtrim(token, F.lit("="))
 
-    def tested(value: Column, alphabet: str, uneven: float) -> Column:
+    def tested(value: Column, alphabet: str) -> Column:
         k, size = len(alphabet), F.length(value).cast("double")
-        letters = F.filter(F.split(value, ""), lambda c: c != "")
-        squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda s, c: s + F.pow(size - F.length(F.replace(value, c, F.lit(""))), F.lit(2)))
-        chi = k * squares / size - size
-        mean, spread = (k - 1) + uneven * size, F.sqrt(2 * ((k - 1) + 2 * uneven * size))
+        places = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(alphabet), c))
+        uniform = F.aggregate(places, F.lit(0.0), lambda s, x: s + F.element_at(F.array(*map(F.lit, _surprise(alphabet))), x))
+        alike = F.regexp_replace(value, "[+/]", "")
+        groups = 2 if alphabet == ENCODINGS["base64"] else 1  # classes to change to
+        changes = F.length(F.regexp_replace(alike, "[a-z]+|[A-Z]+|[0-9]+", "x")) - 1
+        uniform = uniform - changes * log(CHANGE / groups) - (F.length(alike) - 1 - changes) * log(1 - CHANGE) + log(groups + 1)
+        if alphabet == ENCODINGS["base64"]:
+            # Identifiers in groups of hexadecimal digits are ordinary, too.
+            uniform = F.when(value.rlike("^[0-9a-fA-F]+([+][0-9a-fA-F]+)+$"), 0.0).otherwise(uniform)
         # Runs of letters from one half of the alphabet.
         halves = F.translate(value, alphabet, "0" * (k // 2) + "1" * (k // 2))
         runs = F.length(F.regexp_replace(halves, "0+|1+", "x")) - 1
         runs_z = (runs - (size - 1) / 2) / F.sqrt((size - 1) / 4)
         # Correlation of neighbouring letters' places in the alphabet.
-        centre, variance = (k - 1) / 2, (k * k - 1) / 12
-        places = F.transform(letters, lambda c: F.instr(F.lit(alphabet), c) - 1 - centre)
+        centre, variance = (k + 1) / 2, (k * k - 1) / 12
         start = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("sum"))
-        serial = F.aggregate(places, start, lambda s, x: F.struct(x.cast("double").alias("last"), (s["sum"] + s["last"] * x).alias("sum")), lambda s: s["sum"])
+        serial = F.aggregate(places, start, lambda s, x: F.struct(
+            (x - centre).cast("double").alias("last"), (s["sum"] + s["last"] * (x - centre)).alias("sum")), lambda s: s["sum"])
         serial_z = serial / variance / F.sqrt(size - 1)
-        return F.when((F.abs(runs_z) > REJECT) | (F.abs(serial_z) > REJECT), 1.0).otherwise(_below((chi - mean) / spread))
 
-    return (F.when(F.length(plain) < LENGTHS[0], 1.0)
-            .when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), tested(F.lower(plain), *ENCODINGS["hex"]))
-            .when(plain.rlike("^[A-Z2-7]+$"), tested(plain, *ENCODINGS["base32"]))
-            .otherwise(tested(F.translate(plain, "-_", "+/"), *ENCODINGS["base64"])))
+        def against(z: Column) -> Column:
+            return F.greatest(F.lit(0.0), z * z / 2 * (1 - SPREAD ** -2) - log(SPREAD))
+
+        return (F.when((F.abs(runs_z) > REJECT) | (F.abs(serial_z) > REJECT), 1.0)
+                .otherwise(F.least(F.lit(1.0), F.exp(against(runs_z) + against(serial_z) - uniform))))
+
+    encoding = _encoding(token)
+    return (F.when(F.length(plain) < LEAST, 1.0)
+            .when(encoding == 0, tested(F.lower(plain), ENCODINGS["hex"]))
+            .when(encoding == 1, tested(plain, ENCODINGS["base32"]))
+            .otherwise(tested(F.translate(plain, "-_", "++"), ENCODINGS["base64"])))
 
 
 def _step(token: Column) -> Column:
@@ -92,21 +127,19 @@ def _step(token: Column) -> Column:
     return F.least(F.lit(STEPS), F.floor(-10 * F.log10(F.greatest(chance_of_ordinary(token), F.lit(1e-300))))).cast("int")
 
 
-def _length_class(token: Column) -> Column:
-    return sum((F.length(token) >= least).cast("int") for least in LENGTHS) - 1
-
-
 def random_limits(docs: DataFrame, false_share: float = 0.01) -> list[int]:
-    """For each length class, the first step of the p-value scale that is reported.
+    """For each encoding, the first step of the p-value scale that is reported.
 
-    Counts every candidate of ``docs`` (text); only counts by length class and step, at most
-    a few hundred rows, reach the driver.
+    Counts every distinct candidate of ``docs`` (text) that is of no known kind; only counts by
+    encoding and step, at most a few hundred rows, reach the driver.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), F.lit(0))).alias("token"))
-    rows = tokens.groupBy(_length_class(F.col("token")).alias("class"), _step(F.col("token")).alias("step")).count().collect()
+    token = F.col("token")
+    rows = (tokens.where(~token.rlike(f"{ACCESS}|{HEX}")).distinct()
+            .groupBy(_encoding(token).alias("encoding"), _step(token).alias("step")).count().collect())
     limits = []
-    for length_class in range(len(LENGTHS)):
-        counts = {row["step"]: row["count"] for row in rows if row["class"] == length_class}
+    for encoding in range(len(ENCODINGS)):
+        counts = {row["step"]: row["count"] for row in rows if row["encoding"] == encoding}
         total, above, limit = sum(counts.values()), 0, STEPS + 1
         for step in sorted(counts, reverse=True):
             above += counts[step]
@@ -126,7 +159,7 @@ def secret_spans(text: Column, limits: list[int]) -> Column:
     base = F.concat(
         _found(text, ASSIGN, 0, lambda value: F.length(value) >= 6, 2), _found(text, ACCESS, 1), _found(text, HEX, 2))
     def passes(token: Column) -> Column:
-        limit = F.element_at(F.array(*map(F.lit, limits)), _length_class(token) + 1)
+        limit = F.element_at(F.array(*map(F.lit, limits)), _encoding(token) + 1)
         return _step(token) >= limit
 
     random = _found(text, CANDIDATE, 3, passes)
