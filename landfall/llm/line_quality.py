@@ -191,5 +191,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
-    """``docs`` without the documents whose quality score is under ``least``."""
-    return score_quality(docs, fit_quality(docs, labels)).where(F.col("quality_score") >= least).select(*docs.columns)
+    """``docs`` without the documents whose quality score is under ``least``.
+
+    All documents stay where no model can be trained, because usable labels of one kind or both are missing.
+    """
+    weights = fit_quality(docs, labels)
+    if not weights.any():
+        return docs
+    return score_quality(docs, weights).where(F.col("quality_score") >= least).select(*docs.columns)
