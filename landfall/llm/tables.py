@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import (backoff, bpe_lexicon, exact_dedup, line_quality, packing, secret_spans, simhash, token_files, url_filter,
-                          vector_search, words)
+from landfall.llm import (backoff, bpe_lexicon, collocations, curriculum, exact_dedup, line_quality, packing, secret_spans, simhash, spelling,
+                          token_files, url_filter, vector_search, words)
 from landfall.session import run_dir
 from landfall.sources.tables import read_table
 
@@ -81,3 +81,18 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean log probability of each document's words under the corpus's own word pairs."""
     return backoff.backoff_scores(read_table(spark, sf_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents dealt to training time, with sources weighing 1, 2 and 3 in turn."""
+    return curriculum.mix_documents(read_table(spark, sf_dir, "documents"))
+
+
+def spelling_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of all documents with their more frequent spelling."""
+    return spelling.spelling_variants(read_table(spark, sf_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))
