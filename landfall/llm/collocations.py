@@ -127,13 +127,22 @@ def block_rows(block: int, keys: dict[str, pa.Array], times: np.ndarray, items:
     return pa.RecordBatch.from_pydict(columns)
 
 
-def next_blocks(blocks: DataFrame, ranked: DataFrame, keys: list[str], last: bool) -> DataFrame:
+def frequent_items(blocks: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """Items of blocks that all blocks together hold ``least`` times: block, place, keys and f.
+
+    Counts and places travel together, so the many rare items are dealt out once.
+    """
+    return blocks.where("place is not null").withColumn("f", F.sum("times").over(Window.partitionBy(*keys))).where(F.col("f") >= least).select(
+        "block", "place", *keys, "f")
+
+
+def next_blocks(blocks: DataFrame, frequent: DataFrame, ranked: DataFrame, keys: list[str], last: bool) -> DataFrame:
     """Blocks of the phrases one word longer, whose parts are both in ``ranked`` (keys, rank).
 
     ``first`` and ``second`` are the ranks of a phrase's two overlapping parts. The ``last``
     blocks have no text of their own.
     """
-    own = blocks.where("place is not null").select("block", "place", *keys).join(ranked.select(*keys, "rank"), keys).select(
+    own = frequent.select("block", "place", *keys).join(ranked.select(*keys, "rank"), keys).select(
         F.col("block").alias("of"), "place", "rank")
     texts = blocks.where("items is not null").select("block", "items")
 
@@ -160,8 +169,8 @@ def next_blocks(blocks: DataFrame, ranked: DataFrame, keys: list[str], last: boo
     return texts.groupBy("block").cogroup(own.groupBy("of")).applyInArrow(pair, BLOCK.format(key="first long, second long"))
 
 
-def _ranked(counts: DataFrame, keys: list[str]) -> DataFrame:
-    return with_global_position(counts, [F.desc("f"), *keys], "rank")
+def _ranked(frequent: DataFrame, keys: list[str]) -> DataFrame:
+    return with_global_position(frequent.select(*keys, "f").distinct(), [F.desc("f"), *keys], "rank")
 
 
 def _whole(x: str) -> str:
@@ -189,16 +198,15 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, list[Dat
         return spark.read.parquet(f"{root}/{name}")
 
     blocks = stored(word_blocks(docs), "blocks1")
-    words = stored(blocks.where("place is not null").groupBy("lang", "word").agg(F.sum("times").alias("f")), "words")
-    totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    known = stored(_ranked(words.where(F.col("f") >= least), ["lang", "word"]).select(
-        "rank", "lang", F.col("word").alias("phrase"), "f", F.col("f").alias("head"), F.col("f").alias("tail"),
-        F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("second"), "word"), "ranked1")
+    totals = blocks.where("place is not null").groupBy("lang").agg(F.sum("times").alias("n"))
     keys, found = ["lang", "word"], []
+    frequent = stored(frequent_items(blocks, keys, least), "frequent1")
+    known = stored(_ranked(frequent, keys).select(
+        "rank", "lang", F.col("word").alias("phrase"), "f", F.col("f").alias("head"), F.col("f").alias("tail"), "word"), "ranked1")
     for size in (2, 3, 4):
-        blocks = stored(next_blocks(blocks, known, keys, size == 4), f"blocks{size}")
+        blocks = stored(next_blocks(blocks, frequent, known, keys, size == 4), f"blocks{size}")
         keys = ["first", "second"]
-        counts = blocks.where("place is not null").groupBy(*keys).agg(F.sum("times").alias("f")).where(F.col("f") >= least)
+        frequent = stored(frequent_items(blocks, keys, least), f"frequent{size}")
         a = known.select(F.col("rank").alias("first"), "lang", F.col("phrase").alias("left"), F.col("f").alias("most_left"),
                          F.col("head"), *([F.col("halves").alias("left_halves")] if size == 4 else []))
         b = known.select(F.col("rank").alias("second"), F.col("phrase").alias("right"), F.col("f").alias("most_right"),
@@ -209,7 +217,7 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, list[Dat
             cuts.append(_cut("left_halves.first", "right_halves.second", 2))
         if size > 2:
             cuts.append(_cut("most_left", "tail", size - 1))
-        phrases = _ranked(counts, keys).join(a, "first").join(b, "second").select(
+        phrases = _ranked(frequent, keys).join(a, "first").join(b, "second").select(
             "rank", "lang", F.concat_ws(" ", "left", F.substring_index("right", " ", -1)).alias("phrase"), "f", "head", "tail", "first", "second",
             # The counts of the two overlapping parts.
             F.struct(F.col("most_left").alias("first"), F.col("most_right").alias("second")).alias("halves"),
