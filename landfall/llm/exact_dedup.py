@@ -4,7 +4,8 @@ Texts are equal when they are identical without white space. Only small entries
 length, SHA-256 digest) move for every document. A static binary-fuse filter per bucket
 of the snapshot screens the batch's digests; positives join the snapshot's exact buckets.
 Duplicates inside the batch, and inside the snapshot, are grouped separately. Whole texts
-move only for documents whose digest repeats, where their bytes are compared.
+move only where a screen of fixed size says that their digest may repeat; there their bytes
+are compared, after copies have collapsed in the task that reads them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
 from landfall.llm.fuse_filter import build_filter, may_hold
+from landfall.llm.screen import screened
 from landfall.session import run_dir
 
 ship_with_tasks(__name__)
@@ -58,20 +60,18 @@ def screen(digests: DataFrame, filters: DataFrame) -> DataFrame:
             .applyInPandas(probe, "bucket long, digest binary"))
 
 
-def exact_groups(snapshot: DataFrame, batch: DataFrame, digest=sha256) -> DataFrame:
-    """Group equal texts of a snapshot and a new batch, both (doc_id, text).
+def repeated_digests(snapshot: DataFrame, batch: DataFrame, root: str, digest=sha256) -> tuple[DataFrame, DataFrame]:
+    """Small entries of all rows, and the digests that more than one row has.
 
-    One row per input row: doc_id, keep_id (the row of its group that stays: most
-    characters in the original text, then smallest doc_id), group_size, kept and
-    text_sha256. Null texts count as empty; empty texts equal each other. Rows that share
-    a doc_id share its fate. Null doc_ids stay only where their group has no other.
+    Entries: doc_id, old (from the snapshot), chars, digest and light, a 64-bit hash of the
+    normalised text. Both tables are written under ``root``.
     """
     spark = batch.sparkSession
-    root = run_dir(spark, "exact-dedup")
     rows = (snapshot.select("doc_id", "text", F.lit(True).alias("old"))
             .unionByName(batch.select("doc_id", "text", F.lit(False).alias("old"))))
     text = normalised(F.col("text"))
-    (rows.select("doc_id", "old", F.length(F.coalesce("text", F.lit(""))).alias("chars"), digest(text).alias("digest"))
+    (rows.select("doc_id", "old", F.length(F.coalesce("text", F.lit(""))).alias("chars"), text.alias("whole"))
+     .select("doc_id", "old", "chars", digest(F.col("whole")).alias("digest"), F.xxhash64("whole").alias("light"))
      .write.parquet(f"{root}/entries"))
     entries = spark.read.parquet(f"{root}/entries")
 
@@ -80,13 +80,29 @@ def exact_groups(snapshot: DataFrame, batch: DataFrame, digest=sha256) -> DataFr
              .withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets))))
     old, new = sides.where("old"), sides.where("not old")
     positives = screen(new, snapshot_filters(old)).join(old.select("digest"), "digest", "left_semi").select("digest")
-    repeated = positives.union(sides.where("count > 1").select("digest")).distinct()
-    repeated.write.parquet(f"{root}/repeated")
-    repeated = spark.read.parquet(f"{root}/repeated")
+    positives.union(sides.where("count > 1").select("digest")).distinct().write.parquet(f"{root}/repeated")
+    return entries, spark.read.parquet(f"{root}/repeated")
+
+
+def exact_groups(snapshot: DataFrame, batch: DataFrame, digest=sha256) -> DataFrame:
+    """Group equal texts of a snapshot and a new batch, both (doc_id, text).
 
-    # Copies collapse in the tasks that read them, so one huge group moves as a few rows.
-    texts = (rows.select(digest(text).alias("digest"), text.alias("whole")).join(repeated, "digest", "left_semi").distinct())
-    clashes = texts.groupBy("digest").count().where("count > 1").select("digest")
+    One row per input row: doc_id, keep_id (the row of its group that stays: most
+    characters in the original text, then smallest doc_id), group_size, kept and
+    text_sha256. Null texts count as empty; empty texts equal each other. Rows that share
+    a doc_id share its fate. Null doc_ids stay only where their group has no other.
+    """
+    spark = batch.sparkSession
+    root = run_dir(spark, "exact-dedup")
+    entries, repeated = repeated_digests(snapshot, batch, root, digest)
+    rows = snapshot.select("doc_id", "text").unionByName(batch.select("doc_id", "text"))
+    text = normalised(F.col("text"))
+
+    # Texts of one digest are all equal if the first and the last of them are.
+    wanted = entries.join(repeated, "digest", "left_semi").select("light").distinct()
+    texts = screened(rows.select(text.alias("whole")), F.xxhash64("whole"), wanted).where("_wanted")
+    ends = texts.groupBy(digest(F.col("whole")).alias("digest")).agg(F.min("whole").alias("first"), F.max("whole").alias("last"))
+    clashes = ends.where("first <> last").select("digest")
     clashes.write.parquet(f"{root}/clashes")
     clashes = spark.read.parquet(f"{root}/clashes")
     best = F.max(F.struct("chars", (-F.col("doc_id")).alias("rank"))).alias("best")
@@ -118,6 +134,17 @@ def split_history(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a kept row already has; all columns stay."""
-    dropped = exact_groups(*split_history(docs)).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts; all columns stay.
+
+    The row with the longest original text stays, then the smallest doc_id (nulls last). Rows
+    are chosen one by one, so documents that share an id, or have none, don't affect each
+    other, and of wholly equal rows one stays.
+    """
+    entries, repeated = repeated_digests(*split_history(docs), run_dir(docs.sparkSession, "drop-copies"))
+    wanted = entries.join(repeated, "digest", "left_semi").select("light").distinct()
+    rows = screened(docs, F.xxhash64(normalised(F.col("text"))), wanted)
+    row = F.struct(*docs.columns)
+    order = F.struct(F.length(F.coalesce("text", F.lit(""))).alias("chars"), (-F.col("doc_id")).alias("id"), F.xxhash64(*docs.columns).alias("rest"))
+    # Copies collapse in the tasks that read them; the whole text is the key, so bytes are compared.
+    best = rows.where("_wanted").groupBy(normalised(F.col("text")).alias("_whole")).agg(F.max_by(row, order).alias("_row"))
+    return rows.where("not _wanted").select(*docs.columns).unionByName(best.select("_row.*"))

@@ -13,7 +13,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
@@ -147,8 +147,8 @@ def held_out(doc_id="doc_id"):
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> np.ndarray:
-    """Weights of the line model, from at most ``per_label`` documents of each label.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500, lines: int = 200_000) -> np.ndarray:
+    """Weights of the line model, from at most ``per_label`` documents and ``lines`` lines of each label.
 
     ``labels`` is (doc_id, quality 0 or 1); held-out documents, null labels and labels without
     a document are not used. Examples are chosen by a hash of doc_id. Without examples of
@@ -157,6 +157,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> np
     usable = labels.where(~held_out() & F.col("doc_id").isNotNull()).select("doc_id", "quality").distinct()
     one, zero = (usable.where(F.col("quality") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for y in (1, 0))
     chosen = one.union(zero)  # at most 2 * per_label rows of two numbers
+    # The features of all chosen lines go to the driver, so very long documents count by their lines.
+    sizes = docs.select("doc_id", F.coalesce(F.length(F.regexp_replace("text", "[^\n]+", "")), F.lit(0)).alias("breaks")).join(F.broadcast(chosen), "doc_id")
+    first = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = sizes.withColumn("before", F.sum(F.col("breaks") + 1).over(first)).where(F.col("before") <= lines).select("doc_id", "quality").distinct()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,8 +179,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> np
     return np.concatenate([weights, calibrate(good_shares(lines[:, :SIZE], lines[:, SIZE], starts, weights), labels)])
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` with a column ``quality_score``; null texts count as one empty line.
+def score_quality(docs: DataFrame, weights: np.ndarray, name: str = "quality_score") -> DataFrame:
+    """``docs`` with the score as column ``name``; null texts count as one empty line.
 
     A column of that name in ``docs`` is replaced.
     """
@@ -187,7 +191,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         values = text.tolist()
         return pd.Series(np.concatenate([np.zeros(0), *(document_scores(values[i:i + 500], weights) for i in range(0, len(values), 500))]))
 
-    return docs.withColumn("quality_score", score(F.col("text").cast("string")))
+    return docs.withColumn(name, score(F.col("text").cast("string")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
@@ -198,4 +202,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFra
     weights = fit_quality(docs, labels)
     if not weights.any():
         return docs
-    return score_quality(docs, weights).where(F.col("quality_score") >= least).select(*docs.columns)
+    return score_quality(docs, weights, "_score").where(F.col("_score") >= least).drop("_score")

@@ -13,12 +13,14 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
 from landfall.llm.components import component_labels
+from landfall.llm.screen import screened
 from landfall.session import run_dir
 
 ship_with_tasks(__name__)
@@ -101,6 +103,17 @@ def links(prints: DataFrame) -> DataFrame:
             .distinct())
 
 
+def components(prints: DataFrame, root: str) -> DataFrame:
+    """fingerprint and component_id (the smallest doc_id that links lead to) for ``prints`` (doc_id, fingerprint)."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    labels = component_labels(links(distinct), f"{root}/components")
+    # Only fingerprints with links are in labels; the others are components of their own.
+    named = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
+    smallest = named.groupBy("label").agg(F.min("first").alias("component_id"))
+    return named.join(smallest, "label").select("fingerprint", "label", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Groups of documents linked by fingerprints that differ in at most two bits.
 
@@ -113,18 +126,36 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     root = run_dir(spark, "simhash")
     fingerprints(docs, shingle).write.parquet(f"{root}/fingerprints")
     prints = spark.read.parquet(f"{root}/fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    labels = component_labels(links(distinct), f"{root}/components")
-    # Only fingerprints with links are in labels; the others are components of their own.
-    named = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
-    smallest = named.groupBy("label").agg(F.min("first").alias("component_id"))
-    component = named.join(smallest, "label").select("fingerprint", "component_id")
-    return prints.join(component, "fingerprint").select(
+    return prints.join(components(prints, root), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``docs`` with one row (the smallest doc_id) of each group of near-duplicates."""
-    dropped = near_duplicates(docs, shingle).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near-duplicates: the smallest doc_id, nulls last.
+
+    Rows are chosen one by one, so documents that share an id, or have none, don't affect each
+    other. Only rows of groups move; all others stay in the tasks that read them.
+    """
+    spark = docs.sparkSession
+    root = run_dir(spark, "near-dedup")
+
+    @F.pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(x, shingle) for x in texts], dtype=np.uint64).view(np.int64))
+
+    docs.withColumn("_fingerprint", printed(F.col("text").cast("string"))).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    components(rows.select("doc_id", F.col("_fingerprint").alias("fingerprint")), root).write.parquet(f"{root}/groups")
+    sizes = rows.groupBy(F.col("_fingerprint").alias("fingerprint")).count()
+    groups = spark.read.parquet(f"{root}/groups").join(sizes, "fingerprint")
+    shared = groups.groupBy("label").agg(F.sum("count").alias("size")).where("size > 1")
+    members = groups.join(shared, "label", "left_semi").select(F.col("fingerprint").alias("_member"), F.col("label").alias("_label"))
+    members.write.parquet(f"{root}/members")
+    members = spark.read.parquet(f"{root}/members")
+    rows = screened(rows, F.xxhash64("_fingerprint"), members.select(F.xxhash64("_member")))
+    order = F.struct((-F.col("doc_id")).alias("id"), F.xxhash64(*docs.columns).alias("rest"))
+    # Rows with one fingerprint collapse where they are read, before they meet the rest of their group.
+    best = F.max_by(F.struct(F.struct(*docs.columns).alias("row"), order.alias("order")), order).alias("best")
+    alike = rows.where("_wanted").groupBy("_fingerprint").agg(best).join(members, F.col("_fingerprint") == F.col("_member"), "left")
+    chosen = alike.groupBy(F.coalesce("_label", "_fingerprint")).agg(F.max_by("best.row", "best.order").alias("_row"))
+    return rows.where("not _wanted").select(*docs.columns).unionByName(chosen.select("_row.*"))
