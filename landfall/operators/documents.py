@@ -25,8 +25,9 @@ AUTHOR = T.StructType([
     T.StructField("email", T.StringType()),
 ])
 
-# Texts of any length; only standard JSON counts.
-STRICT_JSON = {"maxStringLen": str((1 << 31) - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Texts, numbers and nesting of any length; only standard JSON counts.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | {
+    limit: str((1 << 31) - 1) for limit in ("maxStringLen", "maxNumLen", "maxNestingDepth")}
 
 # The parts of a paper the author table needs; everything else stays JSON text.
 PAPER_FIELDS = T.StructType([
@@ -63,15 +64,31 @@ def strict_object(text: Column, fields: str | T.StructType) -> Column:
 
 
 def parse_members(members: DataFrame, content_col: str = "content") -> DataFrame:
-    """Add ``_parts`` (the six top-level values as variants, null unless the text is a JSON object) and ``_doc``."""
+    """Add ``_parts``, ``_keys`` and ``_doc``, all null unless the text is a JSON object.
+
+    ``_parts`` holds the six top-level values as text (strings without quotes), ``_keys`` which
+    of them are there, nulls included, and ``_doc`` the fields of the author table. A part nested
+    more than 1,000 levels deep can't be held as text and counts as missing.
+    """
     text = F.col(content_col)
-    return members.withColumn("_parts", strict_object(text, ", ".join(f"{k}: variant" for k in PAPER_KEYS))).withColumn(
-        "_doc", strict_object(text, PAPER_FIELDS))
+    parts = members.withColumn("_parts", strict_object(text, ", ".join(f"{k}: string" for k in PAPER_KEYS)))
+    # A null part is either missing or a JSON null; only then are the keys themselves read.
+    whole = F.forall(F.array(*(F.col(f"_parts.{k}") for k in PAPER_KEYS)), lambda part: part.isNotNull())
+    held = F.filter(F.array(*(F.when(F.col(f"_parts.{k}").isNotNull(), F.lit(k)) for k in PAPER_KEYS)), lambda k: k.isNotNull())
+    found = F.coalesce(F.map_keys(F.from_json(text, "map<string,string>", STRICT_JSON)), held)
+    keys = F.when(whole, F.array(*map(F.lit, PAPER_KEYS))).when(F.col("_parts").isNotNull(), found)
+    return parts.withColumn("_keys", keys).withColumn("_doc", strict_object(text, PAPER_FIELDS)).withColumn("_text", text)
+
+
+def plain_value(key: str) -> Column:
+    """A top-level value of ``parse_members`` as variant, if it is no list or object."""
+    nested = F.col(f"_parts.{key}").rlike(r"^[\[{]")
+    return F.when(F.coalesce(nested, F.lit(False)), F.lit(None)).otherwise(strict_object(F.col("_text"), f"{key}: variant")[key])
 
 
 def nested_parts() -> list[Column]:
     """Each nested part as JSON text that parses back to the same value."""
-    return [F.to_json(f"_parts.{k}").alias(k) for k in NESTED_PARTS]
+    return [F.coalesce(F.to_json(plain_value(k)), F.col(f"_parts.{k}")).alias(k) for k in NESTED_PARTS]
 
 
 def json_objects(members: DataFrame) -> DataFrame:
@@ -79,7 +96,7 @@ def json_objects(members: DataFrame) -> DataFrame:
 
 
 def missing_keys() -> Column:
-    return F.filter(F.array(*[F.when(F.col(f"_parts.{k}").isNull(), F.lit(k)) for k in PAPER_KEYS]), lambda k: k.isNotNull())
+    return F.array_except(F.array(*map(F.lit, PAPER_KEYS)), F.col("_keys"))
 
 
 def flatten_json(members: DataFrame) -> DataFrame:
@@ -143,7 +160,7 @@ def full_text(members: DataFrame) -> DataFrame:
 
 
 def id_matches_filename(members: DataFrame) -> DataFrame:
-    is_string = F.schema_of_variant("_parts.paper_id") == "STRING"
+    is_string = F.schema_of_variant(plain_value("paper_id")) == "STRING"
     paper_id = F.col("_doc.paper_id")
     return json_objects(members).filter(is_string).select(
         "archive", "member", paper_id.alias("paper_id"), base_id().alias("base_id"), (base_id() == paper_id).alias("matches"))

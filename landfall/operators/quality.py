@@ -11,6 +11,7 @@ the series' span however large the feed grows; table-wide counts use partial
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,16 +96,23 @@ def check_exact_value(feed: DataFrame, value: float = 1.0) -> DataFrame:
 def check_low_volume(feed: DataFrame, sigmas: float = 2.0, floor: float = 1.0) -> DataFrame:
     """BROKER_ISSUE for brokers whose row count is below max(mean - 2 sd, 1).
 
-    Mean and population sd are over the per-broker counts. The threshold is a
-    scalar subquery over that per-broker table, evaluated once.
+    Mean and population sd are over the per-broker counts. They come from one scalar
+    subquery over that per-broker table. The comparison itself is in whole numbers, from the
+    count, the sum and the sum of squares, so a broker on the threshold is not flagged.
     """
     counts = feed.groupBy("broker").agg(F.count(F.lit(1)).alias("n_rows"))
-    threshold = counts.agg(
-        F.greatest(F.avg("n_rows") - F.lit(sigmas) * F.stddev_pop("n_rows"), F.lit(floor)).alias("threshold")
-    ).scalar()
+    rows = F.col("n_rows").cast("decimal(19,0)")
+    brokers = counts.agg(F.struct(
+        F.count(F.lit(1)).cast("decimal(19,0)").alias("k"), F.sum(rows).cast("decimal(19,0)").alias("total"), F.sum(rows * rows).alias("squares"),
+        F.greatest(F.avg("n_rows") - F.lit(sigmas) * F.stddev_pop("n_rows"), F.lit(floor)).alias("threshold"))).scalar()
+    # n < mean - sigmas * sd, times the number of brokers
+    below = (F.col("_all.total") - F.col("_all.k") * rows).cast("decimal(19,0)")
+    spread = F.col("_all.k") * F.col("_all.squares") - F.col("_all.total") * F.col("_all.total")
+    far = (below > 0) & (below * below > F.lit(Decimal(str(sigmas)) ** 2) * spread)
     return (
-        counts.withColumn("threshold", threshold)
-        .filter(F.col("n_rows") < F.col("threshold"))
+        counts.withColumn("_all", brokers)
+        .withColumn("threshold", F.col("_all.threshold"))
+        .filter(far | (F.col("n_rows") < F.lit(floor)))
         .select(
             "broker",
             "n_rows",
@@ -165,7 +173,8 @@ def check_zscore(feed: DataFrame, threshold: float = 5.0,
     """Z_SCORE_ISSUE per row and measure with |value - mean| / sd_pop above ``threshold``.
 
     A series with a null or infinite value in a measure, or with zero spread, gives
-    nothing for that measure. Statistics are whole-series window aggregates: after cleaning a series
+    nothing for that measure. No value of n is further than sqrt(n - 1) from the mean, so series
+    too short to exceed the threshold are left out, whatever rounding would say. Statistics are whole-series window aggregates: after cleaning a series
     has at most one row per calendar day, so a window partition is bounded by the
     series' span, and on a feed already partitioned by series no exchange is added.
     """
@@ -175,7 +184,7 @@ def check_zscore(feed: DataFrame, threshold: float = 5.0,
         *SERIES_KEY, "trading_datetime", *measures,
         # Zero spread is tested exactly (max > min): a standard deviation computed
         # in floating point can come out a hair above zero for a constant series.
-        *[F.when((F.count(m).over(series) == n) & (F.max(m).over(series) > F.min(m).over(series)),
+        *[F.when((n > F.lit(threshold ** 2 + 1)) & (F.count(m).over(series) == n) & (F.max(m).over(series) > F.min(m).over(series)),
                  F.struct(F.avg(m).over(series).alias("mean"), F.stddev_pop(m).over(series).alias("sd")))
           .alias(f"_s_{m}") for m in measures],
     )

@@ -112,30 +112,41 @@ def research_by_country(spark, base_dir):
 # ---------------------------------------------------------------- archives
 
 
+def judge_archives(scan: DataFrame) -> DataFrame:
+    """Apply the papers' rules to scanned archives (a stored table, as it is read twice).
+
+    Rows of kind ``status``, one per archive: ``scan_status`` says whether all its JSON members
+    are JSON objects, ``parse_status`` whether they also have all keys and one is named after
+    its paper. Rows of kind ``member``: the members of archives whose ``scan_status`` is ok.
+    """
+    members = documents.parse_members(scan.where("member is not null")).select(
+        *scan.columns, F.col("_parts").isNotNull().alias("is_object"), F.col("_doc.paper_id").alias("json_paper_id"),
+        documents.missing_keys().alias("missing_keys"), F.coalesce(documents.base_id() == F.col("_doc.paper_id"), F.lit(False)).alias("name_matches"))
+    found = members.groupBy("path").agg(
+        F.bool_and("is_object").alias("objects"), F.bool_and(F.size("missing_keys") == 0).alias("whole"), F.bool_or("name_matches").alias("named"))
+    archives = scan.where("status is not null").select("path", "status").join(found, "path", "left").withColumn(
+        "scan_status", F.when(F.col("status") != "ok", F.col("status")).when(~F.col("objects"), "malformed_member").otherwise("ok")).withColumn(
+        "parse_status", F.when(F.col("scan_status") != "ok", F.col("scan_status")).when(~F.col("whole"), "missing_keys")
+        .when(~F.col("named"), "no_matching_member").otherwise("ok")).select("path", "scan_status", "parse_status")
+    kept = members.drop("status").join(archives.where("scan_status = 'ok'"), "path").withColumn("kind", F.lit("member"))
+    return kept.unionByName(archives.withColumn("kind", F.lit("status")), allowMissingColumns=True)
+
+
 def paper_files_of_archives(archives: DataFrame) -> DataFrame:
-    """JSON members of archives that pass the scan rules, with the archive statuses."""
-    return scan_paper_archives(archives)
+    """JSON members of archives that pass the scan rules, with the archive statuses; the unpacked members are stored once."""
+    spark = archives.sparkSession
+    folder = run_dir(spark, "paper_members")
+    scan_paper_archives(archives).write.parquet(folder)
+    return judge_archives(spark.read.parquet(folder))
 
 
 def zip_json_scan(archives: DataFrame) -> DataFrame:
-    members = paper_files_of_archives(archives).filter(F.col("kind") == "member")
-    members = documents.parse_members(members)
-    doc, parts = F.col("_doc"), F.col("_parts")
+    members = documents.parse_members(paper_files_of_archives(archives).filter(F.col("kind") == "member"))
+    authors, sections = F.col("_doc.metadata.authors"), F.col("_doc.body_text")
     return members.select(
-        "path", "member",
-        doc["paper_id"].alias("paper_id"),
-        doc["metadata"]["title"].alias("title"),
-        F.size(doc["metadata"]["authors"]).alias("_na"),
-        F.size(doc["body_text"]).alias("_ns"),
-        F.try_variant_get(parts["metadata"], "$.authors", "variant").alias("_ra"),
-        parts["body_text"].alias("_rb"),
-        "member_bytes",
-    ).select(
-        "path", "member", "paper_id", "title",
-        F.when(F.col("_ra").isNotNull() & (F.col("_na") >= 0), F.col("_na")).cast("int").alias("n_authors"),
-        F.when(F.col("_rb").isNotNull() & (F.col("_ns") >= 0), F.col("_ns")).cast("int").alias("n_sections"),
-        "member_bytes",
-    )
+        "path", "member", F.col("_doc.paper_id").alias("paper_id"), F.col("_doc.metadata.title").alias("title"),
+        F.when(authors.isNotNull(), F.size(authors)).cast("int").alias("n_authors"),
+        F.when(sections.isNotNull(), F.size(sections)).cast("int").alias("n_sections"), "member_bytes")
 
 
 def papers_parse(archives: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import json
 import zipfile
 
 from landfall.operators import documents, entities, quality
-from landfall.plans import feed_archives
+from landfall.plans import feed_archives, papers
 from landfall.sources import archives
 from landfall.sources.lineage import ms_instant
 from landfall.streaming.jobs import FeedStream, start_feed_stream
@@ -140,3 +140,41 @@ def test_stream_over_zip_files_in_a_folder(spark, tmp_path):
     assert run().clean_table().count() == 1
     (landing / "c.zip").write_bytes(feed("7,2024-01-03,B,1.5,3,", "7,2024-01-03,B,9,9,"))
     assert sorted((r["stock_id"], r["stats__day"]) for r in run().clean_table().collect()) == [(7, 2), (7, 3)]
+
+
+def test_unusual_but_valid_papers_are_read_or_listed(spark):
+    # Made-up papers: huge numbers, deep nesting, half a surrogate pair, and NaN, which isn't JSON.
+    good = json.dumps(paper())
+    number = good.replace('"bib_entries": {}', '"bib_entries": {"year": %s}' % ("7" * 5000))
+    texts = {"plain": good, "number": number, "nested": good.replace('"ref_entries": {}', '"ref_entries": ' + "[" * 900 + "]" * 900),
+             "deep": good.replace('"ref_entries": {}', '"ref_entries": ' + "[" * 50_000 + "]" * 50_000),
+             "surrogate": good.replace('"P1"', '"\\ud800"'), "nan": good.replace('"ref_entries": {}', '"ref_entries": NaN')}
+    files = spark.createDataFrame([(f"{name}.zip", zipped({"P1.json": good, "x/P1.json": text})) for name, text in texts.items()], FILES)
+    members = spark.createDataFrame([(name, "P1.json", text) for name, text in texts.items()], "archive string, member string, content string")
+    statuses = {r["path"][:-4]: (r["scan_status"], r["parse_status"]) for r in papers.paper_archive_validation(files).collect()}
+    fine = ("ok", "ok")
+    assert statuses == {"plain": fine, "number": fine, "nested": fine, "surrogate": fine, "deep": ("ok", "missing_keys"),
+                        "nan": ("malformed_member", "malformed_member")}
+    parsed = {(r["meta_filename"]): r for r in papers.papers_parse(files).collect()}
+    assert set(parsed) == {f"{a}.zip:{m}" for a in ("plain", "number", "nested") for m in ("P1.json", "x/P1.json")} | {"surrogate.zip:P1.json"}
+    assert parsed["number.zip:x/P1.json"]["bib_entries"].count("7") == 5000
+    # Every paper is loaded or set aside with a reason.
+    loaded = {r["meta_filename"].split(":")[0] for r in documents.papers_authors(members).collect()}
+    aside = {r["archive"]: r["reason"] for r in documents.member_quarantine(members).collect()}
+    assert loaded == {"plain", "number", "nested"} and aside == {"surrogate": "name_mismatch", "nan": "not_json", "deep": "missing_key"}
+    profile = spark.createDataFrame([("1", '{"hasIPODate": "2001-02-03", "n": %s, "l": %s}' % ("9" * 2000, "[" * 1200 + "]" * 1200))], "org_perm_id string, profile string")
+    assert entities.profile_dates(profile).first()["ipo_date"] == "2001-02-03"
+
+
+def test_few_brokers_are_never_flagged(spark):
+    feeds = [[5, 5, 5, 5, 2], [7, 7, 7, 1], [9, 1], [3], [1000] * 4 + [1], [11, 11, 11, 11, 3], [50, 50, 50, 50, 50, 50, 2]]
+    for sizes in feeds:
+        rows = spark.createDataFrame([(f"B{i}",) for i, n in enumerate(sizes) for _ in range(n)], "broker string")
+        assert [r["broker"] for r in quality.check_low_volume(rows).collect()] == (["B6"] if len(sizes) > 5 else [])
+
+
+def test_short_series_have_no_outliers(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [("B", n, start + dt.timedelta(days=i), 0.1 * n + (1e6 if i == 0 else 0.0), n if i else 10 ** 9) for n in range(2, 29) for i in range(n)]
+    feed = spark.createDataFrame(rows, "broker string, stock_id bigint, trading_datetime timestamp, measure_one double, measure_two bigint")
+    assert {r["stock_id"] for r in quality.check_zscore(feed).collect()} == {27, 28}
