@@ -329,3 +329,20 @@ def research_by_country(by_email: DataFrame, by_mention: DataFrame, countries: D
         "country_code", "country_name",
         F.coalesce("n_papers_by_email", F.lit(0)).cast("bigint").alias("n_papers_by_email"),
         F.coalesce("n_papers_by_mention", F.lit(0)).cast("bigint").alias("n_papers_by_mention"))
+
+
+def country_collaboration(by_email: DataFrame) -> DataFrame:
+    """Papers with authors from both, for every pair of countries in ``by_email`` (paper_id, country_code).
+
+    n_papers have both countries, n_papers_either at least one, and overlap is their ratio. A
+    paper counts once however often it came. Each paper gives one small set of countries, and
+    its pairs come from that set.
+    """
+    papers = by_email.where("country_code is not null").groupBy("paper_id").agg(F.array_sort(F.collect_set("country_code")).alias("held"))
+    single = papers.select(F.explode("held").alias("country")).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.flatten(F.transform("held", lambda a: F.transform(F.filter("held", lambda b: b > a), lambda b: F.struct(a.alias("country_a"), b.alias("country_b")))))
+    both = papers.select(F.explode(pairs).alias("pair")).groupBy("pair.country_a", "pair.country_b").agg(F.count(F.lit(1)).alias("n_papers"))
+    either = F.col("n_a") + F.col("n_b") - F.col("n_papers")
+    return (both.join(single.select(F.col("country").alias("country_a"), F.col("n").alias("n_a")), "country_a")
+            .join(single.select(F.col("country").alias("country_b"), F.col("n").alias("n_b")), "country_b")
+            .select("country_a", "country_b", "n_papers", either.alias("n_papers_either"), (F.col("n_papers") / either).alias("overlap")))

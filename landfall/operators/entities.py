@@ -231,3 +231,21 @@ def tagging_agreement(bodies: DataFrame, dictionary: DataFrame, response_rows: D
         "article_id", "org_perm_id",
         F.when(F.col("_d") & F.col("_r"), F.lit("both")).when(F.col("_d"), F.lit("dictionary"))
         .otherwise(F.lit("response")).alias("found_by"))
+
+
+def ticker_news_daily(articles: DataFrame, aliases: DataFrame, days: int = 30) -> DataFrame:
+    """Articles per stock ticker and UTC day, with the ticker's articles of the ``days`` days before.
+
+    ``articles`` is (article_id, xml, received_at). n_articles counts distinct articles, n_texts
+    distinct bodies, so a text published again under another id counts once a day.
+    """
+    bodies = article_bodies(articles)
+    named = (tag_companies(bodies, aliases).join(company_attributes(aliases).where("ticker_symbol <> ''").select("org_perm_id", "ticker_symbol"), "org_perm_id")
+             .select("article_id", "ticker_symbol").distinct())
+    # Texts are compared by their SHA-256 digests, so only those are dealt out.
+    texts = bodies.select("article_id", F.sha2("body", 256).alias("text")).join(
+        articles.select("article_id", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("news_day")), "article_id")
+    daily = named.join(texts, "article_id").groupBy("ticker_symbol", "news_day").agg(
+        F.count_distinct("article_id").alias("n_articles"), F.count_distinct("text").alias("n_texts"))
+    month = Window.partitionBy("ticker_symbol").orderBy(F.unix_date("news_day")).rangeBetween(-days, -1)
+    return daily.withColumn("n_articles_before", F.coalesce(F.sum("n_articles").over(month), F.lit(0)))

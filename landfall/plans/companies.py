@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import entities
-from landfall.session import ensure_checkpoints, run_dir
+from landfall.operators import entities, replies
+from landfall.session import ensure_checkpoints, run_dir, use_utc
 from landfall.sinks.text import write_company_lines, read_company_lines
 from landfall.sources.tables import read_table
 
@@ -106,6 +106,24 @@ def approx_top_companies(spark, base_dir, k: int = 20):
     return counts.orderBy(F.col("n_articles").desc(), F.col("org_perm_id").asc()).limit(k)
 
 
+def ticker_news_daily(spark, base_dir):
+    """Daily news volume per ticker beside that of the month before."""
+    use_utc(spark)
+    return entities.ticker_news_daily(_t(spark, base_dir, "articles"), _t(spark, base_dir, "company_aliases"))
+
+
+def remote_company_tagging(spark, base_dir):
+    """The tagging service's reply for each article body, from the recorded replies."""
+    return replies.tag_articles(article_body(spark, base_dir), replies.recorded(_t(spark, base_dir, "tagging_replies"), "article_id"),
+                                run_dir(spark, "tagging_replies"))
+
+
+def remote_profile_lookup(spark, base_dir):
+    """The profile service's reply for each public company, from the recorded replies."""
+    return replies.look_up_profiles(entities.company_attributes(_t(spark, base_dir, "company_aliases")),
+                                    replies.recorded(_t(spark, base_dir, "profile_replies"), "org_perm_id"), run_dir(spark, "profile_replies"))
+
+
 def company_lines_export(spark, base_dir):
     rows = companies_from_articles(spark, base_dir)
     folder = run_dir(spark, "company_lines")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import calendar_columns, feed_date_status, parse_feed_date, utc_text
 from landfall.functions.numbers import float_text
-from landfall.operators import cleaning, monitoring, quality
+from landfall.operators import cleaning, history, monitoring, quality
 from landfall.operators.ordering import with_global_position
 from landfall.session import run_dir, use_utc
 from landfall.sinks.staging import stage_bucketed
@@ -210,3 +210,9 @@ def approx_measure_quantiles(spark, base_dir):
     q = F.percentile_approx("measure_one", [0.5, 0.95, 0.99], 10000)
     return feed.groupBy("broker").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "broker", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
+
+
+def feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each broker, stock and day, with the deliveries that brought and replaced it."""
+    rows = cleaning.rename_project(cleaning.drop_sentinel(loan_rows(spark, base_dir)))
+    return history.revisions(cleaning.drop_null_keys(rows))

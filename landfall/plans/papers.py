@@ -109,6 +109,11 @@ def research_by_country(spark, base_dir):
     return documents.research_by_country(documents.email_countries(authors, c), documents.title_countries(kept, c), c)
 
 
+def country_collaboration(spark, base_dir):
+    """Pairs of countries whose authors write papers together."""
+    return documents.country_collaboration(email_countries(spark, base_dir))
+
+
 # ---------------------------------------------------------------- archives
 
 
