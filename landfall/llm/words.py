@@ -19,8 +19,9 @@ from landfall.llm.workers import kept
 
 ship_with_tasks(__name__)
 
-#: Distinct pieces in each of the two generations a worker remembers (about 250 bytes each).
-GENERATION = 700_000
+#: Distinct pieces in each of the two generations a worker remembers (about 150 bytes each); a
+#: dictionary of 2 ** 20 slots grows beyond two thirds.
+GENERATION = (1 << 20) * 2 // 3 - 1
 #: Marks that may follow a word and are no part of special tokens.
 STOPS = ".,;:!?*#$%&"
 
