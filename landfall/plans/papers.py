@@ -13,6 +13,7 @@ from landfall.plans.feed_archives import raise_on_rejects
 from landfall.session import ensure_checkpoints, run_dir
 from landfall.sinks.tables import replace_table
 from landfall.sources.archives import scan_paper_archives
+from landfall.sources.large_archives import read_members
 from landfall.sources.lineage import ms_instant
 from landfall.sources.tables import read_table
 
@@ -217,6 +218,26 @@ def ingest_papers(spark: SparkSession, archives: DataFrame, output_root: str,
     return served_table
 
 
+def bulk_ingest(files: DataFrame, output_root: str, archive: str = "path", member: str = "member") -> DataFrame:
+    """Author table of very large paper deliveries; ``files`` holds their paths.
+
+    Bad members are set aside alone, unlike in ``ingest_papers``. Writes ``members``,
+    ``unreadable`` (archives and members that give no text), ``quarantine`` (all other members
+    without author rows, name mismatches included, with the reason) and ``authors`` under
+    ``output_root``; returns the authors. ``archive`` and ``member`` are SQL expressions of
+    each member's origin, where it isn't the file and the name inside it.
+    """
+    spark = files.sparkSession
+    read_members(files).select(
+        F.expr(archive).alias("archive"), F.expr(member).alias("member"), "content", "problem").write.mode("overwrite").parquet(f"{output_root}/members")
+    members = spark.read.parquet(f"{output_root}/members")
+    members.where("problem is not null").drop("content").write.mode("overwrite").parquet(f"{output_root}/unreadable")
+    texts = members.where("problem is null").drop("problem")
+    documents.member_quarantine(texts).write.mode("overwrite").parquet(f"{output_root}/quarantine")
+    documents.papers_authors(texts).select(*AUTHOR_COLUMNS, "meta_filename").write.mode("overwrite").parquet(f"{output_root}/authors")
+    return spark.read.parquet(f"{output_root}/authors")
+
+
 def paper_archives(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "paper_archives")
 
