@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
-from landfall.llm.words import piece_ids, read_tokenizer
+from landfall.llm.words import GENERATION, piece_ids, read_tokenizer
 
 ship_with_tasks(__name__)
 
@@ -62,7 +62,8 @@ def powers_of_two(n: int) -> list[int]:
     return [1 << bit for bit in range(n.bit_length() - 1, -1, -1) if n >> bit & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length: int = 2048, spaces_count: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length: int = 2048, spaces_count: bool = False,
+                   remembered: int = GENERATION) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text) into sequences of ``length`` tokens.
 
     One row per piece: doc_id, start (the document's ids before it), length, ids_crc32,
@@ -71,6 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length
     packed by itself, a bounded number of sequences at a time; its last tokens, fewer than
     one sequence, go to shorter sequences whose lengths are powers of two, so that nothing
     is padded. Repeated and null doc_ids are packed as they come. Other columns are ignored.
+    ``remembered`` bounds the words whose ids a worker keeps, at about 300 bytes each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
@@ -78,7 +80,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length
         from pyspark import TaskContext
 
         next_sequence = TaskContext.get().partitionId() << 40
-        encoder = piece_ids(shared.value, spaces_count)
+        encoder = piece_ids(shared.value, spaces_count, remembered)
         end = np.array([end_id], dtype="<u4").tobytes()
         ids: dict[int, tuple[int | None, bytes]] = {}  # by arrival: doc_id and all its ids
         pieces: list[tuple[int, int, int]] = []

@@ -43,8 +43,9 @@ class UnsafeCut(ValueError):
 class PieceIds(dict):
     """Ids of a piece as little-endian unsigned 32-bit bytes, computed on first use."""
 
-    def __init__(self, tokenizer, spaces_count: bool):
+    def __init__(self, tokenizer, spaces_count: bool, generation: int):
         super().__init__()
+        self.generation = generation
         self.tokenizer = tokenizer
         self.merged = tokenizer.model.tokenize
         self.spaces_count = spaces_count
@@ -54,7 +55,7 @@ class PieceIds(dict):
         ids = self.older.get(piece)
         if ids is None:
             ids = self.compute(piece)
-        if len(self) >= GENERATION:
+        if len(self) >= self.generation:
             self.older = dict(self)
             self.clear()
         self[piece] = ids
@@ -101,8 +102,8 @@ class PieceIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def piece_ids(tokenizer_json: str, spaces_count: bool) -> PieceIds:
-    """The worker's encoder for a tokenizer file's text.
+def piece_ids(tokenizer_json: str, spaces_count: bool, generation: int = GENERATION) -> PieceIds:
+    """The worker's encoder for a tokenizer file's text, which remembers up to two ``generation`` pieces.
 
     ``spaces_count``: byte-level tokenizers keep white space as tokens; others drop it.
     """
@@ -114,7 +115,7 @@ def piece_ids(tokenizer_json: str, spaces_count: bool) -> PieceIds:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return PieceIds(tokenizer, spaces_count)
+        return PieceIds(tokenizer, spaces_count, generation)
 
     return kept(name, make)
 
