@@ -13,6 +13,9 @@ from landfall.llm.tables import tokenizer_file
 from landfall.session import run_dir
 from landfall.sources.tables import read_table
 
+#: Words whose token ids a worker remembers; a dictionary of 2 ** 19 slots holds no more.
+WORDS = (1 << 19) * 2 // 3 - 1
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line model, trained on the folder's labels, rejects."""
@@ -35,8 +38,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack the remaining documents into training sequences.
+
+    Workers keep their memory between stages, so they remember fewer words here than in a job of its own.
+    """
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), remembered=WORDS)
 
 
 STAGES = [
