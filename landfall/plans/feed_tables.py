@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import calendar_columns, feed_date_status, parse_feed_date, utc_text
 from landfall.functions.numbers import float_text
-from landfall.operators import cleaning, history, monitoring, quality
+from landfall.operators import cleaning, history, monitoring, quality, reports, series
 from landfall.operators.ordering import with_global_position
 from landfall.session import run_dir, use_utc
 from landfall.sinks.staging import stage_bucketed
@@ -216,3 +216,18 @@ def feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each broker, stock and day, with the deliveries that brought and replaced it."""
     rows = cleaning.rename_project(cleaning.drop_sentinel(loan_rows(spark, base_dir)))
     return history.revisions(cleaning.drop_null_keys(rows))
+
+
+def broker_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How complete, late and plausible each broker's data was, by month."""
+    return reports.broker_quality(staged_clean(spark, base_dir), loan_rows(spark, base_dir))
+
+
+def loan_series_complete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every series without gaps: missing days and measures take the last known value."""
+    return series.complete_series(clean_loan_rows(spark, base_dir))
+
+
+def loan_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values that break with the 21 values before them."""
+    return series.anomalies(clean_loan_rows(spark, base_dir))
