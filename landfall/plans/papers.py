@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import documents
+from landfall.operators import documents, research
 from landfall.plans.feed_archives import raise_on_rejects
 from landfall.session import ensure_checkpoints, run_dir
 from landfall.sinks.tables import replace_table
@@ -115,6 +115,11 @@ def country_collaboration(spark, base_dir):
     return documents.country_collaboration(email_countries(spark, base_dir))
 
 
+def research_store(spark, base_dir):
+    """Linked tables of papers, authors and countries; returns what ties papers to countries."""
+    return research.load_research_store(paper_members(spark, base_dir), countries(spark, base_dir), run_dir(spark, "research_store"))
+
+
 # ---------------------------------------------------------------- archives
 
 
