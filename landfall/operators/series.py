@@ -36,7 +36,7 @@ def complete_series(feed: DataFrame) -> DataFrame:
 
 
 def _median(values: Column, size: int) -> Column:
-    ordered = F.array_sort(values)
+    ordered = F.sort_array(values)
     upper = F.get(ordered, F.lit(size // 2))
     return upper if size % 2 else (F.get(ordered, F.lit(size // 2 - 1)) + upper) / 2
 
@@ -54,9 +54,10 @@ def anomalies(feed: DataFrame, window: int = 21, limit: float = 8) -> DataFrame:
     values = (feed.select(*SERIES_KEY, "trading_datetime", value).select(*SERIES_KEY, "trading_datetime", "_m.*")
               .where(F.abs("value") < float("inf")))
     before = Window.partitionBy(*SERIES_KEY, "measure").orderBy("trading_datetime").rowsBetween(-window, -1)
-    judged = (values.withColumn("past", F.collect_list("value").over(before)).where(F.size("past") == window)
-              .withColumn("usual", _median(F.col("past"), window))
-              .withColumn("spread", _median(F.transform("past", lambda x: F.abs(x - F.col("usual"))), window))
-              .withColumn("distance", F.abs(F.col("value") - F.col("usual"))))
+    past = values.withColumn("past", F.collect_list("value").over(before)).where(F.size("past") == window)
+    # Each median is computed once: the usual value is handed on, not worked out again for every distance.
+    medians = F.transform(F.array(_median(F.col("past"), window)), lambda usual: F.struct(
+        usual.alias("usual"), _median(F.transform("past", lambda x: F.abs(x - usual)), window).alias("spread")))
+    judged = past.select("*", F.inline(medians)).withColumn("distance", F.abs(F.col("value") - F.col("usual")))
     return judged.where((F.col("spread") > 0) & (F.col("distance") > limit * F.col("spread"))).select(
         *SERIES_KEY, "trading_datetime", "measure", "value", "usual", "spread", (F.col("distance") / F.col("spread")).alias("score"))
