@@ -94,13 +94,17 @@ def check_exact_value(feed: DataFrame, value: float = 1.0) -> DataFrame:
 
 
 def check_low_volume(feed: DataFrame, sigmas: float = 2.0, floor: float = 1.0) -> DataFrame:
-    """BROKER_ISSUE for brokers whose row count is below max(mean - 2 sd, 1).
+    """BROKER_ISSUE for brokers whose row count is below max(mean - 2 sd, 1)."""
+    return low_volume_brokers(feed.groupBy("broker").agg(F.count(F.lit(1)).alias("n_rows")), sigmas, floor)
+
+
+def low_volume_brokers(counts: DataFrame, sigmas: float = 2.0, floor: float = 1.0) -> DataFrame:
+    """The volume check over rows already counted by broker (broker, n_rows).
 
     Mean and population sd are over the per-broker counts. They come from one scalar
     subquery over that per-broker table. The comparison itself is in whole numbers, from the
     count, the sum and the sum of squares, so a broker on the threshold is not flagged.
     """
-    counts = feed.groupBy("broker").agg(F.count(F.lit(1)).alias("n_rows"))
     rows = F.col("n_rows").cast("decimal(19,0)")
     brokers = counts.agg(F.struct(
         F.count(F.lit(1)).cast("decimal(19,0)").alias("k"), F.sum(rows).cast("decimal(19,0)").alias("total"), F.sum(rows * rows).alias("squares"),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from landfall.functions.markup import company_descriptions
 from landfall.operators.documents import strict_object
 from landfall.operators.entities import profile_dates
-from landfall.sinks.buckets import read_if_there
+from landfall.sinks.tables import read_if_there
 
 #: Client errors that another attempt can overcome: no authorisation, timeout, conflict, too early, too many requests.
 PASSING = (401, 408, 409, 425, 429)

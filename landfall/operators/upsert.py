@@ -1,54 +1,31 @@
-"""Merging clean feed batches into a served table, earliest delivery winning."""
+"""A served table of clean feed rows that takes deliveries batch by batch, the earliest row winning.
+
+The table is stored as the rows of its batches, and equal keys are merged when it is read. The
+first row in file order wins whatever the order of the batches, so a batch costs only what it
+brings, and one that is merged again replaces itself.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from landfall.operators.cleaning import FEED_KEY, keep_first
-from landfall.sinks.buckets import BucketTable
-
-SERIES_BUCKETS = 64
 
 
-def merge_by_key(served: DataFrame | None, batch: DataFrame, order: list[str]) -> DataFrame:
-    """Served rows plus a batch, one row per feed key: the first in ``order`` wins.
+def merge_batches(rows: DataFrame, served_folder: str, batch: str) -> None:
+    """Merge clean rows into the table in ``served_folder``; column ``batch`` names each row's batch.
 
-    New keys are inserted; an existing key is replaced only by a row that comes
-    earlier in file order. Merging the same batch again changes nothing.
+    A batch merged before is replaced by its new rows; other batches stay as they are.
     """
-    combined = batch if served is None else served.unionByName(batch)
-    return keep_first(combined, FEED_KEY, order)
-
+    (rows.hint("rebalance", batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch).parquet(served_folder))
 
-def series_bucket(buckets: int = SERIES_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("broker"), F.col("stock_id")), F.lit(buckets)).cast("int")
 
-
-def merge_batch(spark: SparkSession, batch: DataFrame, served_folder: str, order: list[str],
-                buckets: int = SERIES_BUCKETS) -> None:
-    """Merge one clean batch into the served table stored (by series bucket) in ``served_folder``.
-
-    Only the buckets holding the batch's series are read, merged and replaced, under a new
-    version that is committed last. The first batch creates the table. Merging a batch
-    twice leaves the table as it was. ``buckets`` must stay the same for a table; choose it
-    so that one bucket fits a task.
-    """
-    table = BucketTable(spark, served_folder)
-    current = table.current()
-    rows = batch.withColumn("bucket", series_bucket(buckets))
-    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    version = max(current.values(), default=0) + 1
-    table.write(merge_by_key(table.read(current, rows.schema, touched), rows, order), version)
-    table.commit(current | dict.fromkeys(touched, version), version)
-
-
-def read_served(spark: SparkSession, served_folder: str, schema: StructType) -> DataFrame:
-    """The served table's rows; ``schema`` is that of the merged batches."""
-    table = BucketTable(spark, served_folder)
-    stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
-    return table.read(table.current(), stored).drop("bucket")
+def read_served(spark: SparkSession, served_folder: str, schema: StructType, order: list[str]) -> DataFrame:
+    """The served table: per feed key the first row in ``order``; ``schema`` is that of the merged rows."""
+    return keep_first(spark.read.schema(schema).parquet(served_folder), FEED_KEY, order)
 
 
 def delivery_day_key(archive_col: str = "archive"):

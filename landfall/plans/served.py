@@ -37,18 +37,13 @@ def feed_quality_gate(spark: SparkSession, base_dir: str, raise_on_findings: boo
 
 
 def feed_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Served feed table built by merging delivery days, oldest first.
+    """Served feed table built from the deliveries, one batch a delivery day (yyyy/mm/dd in the archive path).
 
-    Batches are the rows of one delivery day (the yyyy/mm/dd of the archive path), cleaned
-    by the feed rules. Keeping the earliest row commutes, so all days but the newest are
-    cleaned side by side and merged as one batch; the newest day is merged after them.
+    Each day's rows are cleaned by the feed rules on their own and merged as a batch of their own.
     """
-    rows = feed_tables.loan_rows(spark, base_dir).withColumn("_day", upsert.delivery_day_key())
-    newest = rows.agg(F.max("_day")).first()[0] or ""
+    rows = feed_tables.loan_rows(spark, base_dir).withColumn("delivery_day", upsert.delivery_day_key())
+    clean = cleaning.clean_feed(rows, carry=["delivery_day"], keep_row_no=True, extra_key=["delivery_day"])
     folder = run_dir(spark, "feed_upsert")
-    for days in (F.col("_day") < newest, F.col("_day") == newest):
-        cleaned = cleaning.clean_feed(rows.where(days), carry=["_day"], keep_row_no=True, extra_key=["_day"]).drop("_day")
-        batch = upsert.merge_by_key(None, cleaned, UPSERT_ORDER)
-        upsert.merge_batch(spark, batch, folder, UPSERT_ORDER)
-    return upsert.read_served(spark, folder, batch.schema).select(
+    upsert.merge_batches(clean, folder, "delivery_day")
+    return upsert.read_served(spark, folder, clean.schema, UPSERT_ORDER).select(
         "broker", "stock_id", "trading_datetime", "measure_one", "measure_two", F.col("meta_filename").alias("source_archive"))

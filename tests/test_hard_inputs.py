@@ -116,8 +116,8 @@ def test_stream_drops_a_finding_once_its_day_arrives(spark, tmp_path):
     job.process(spark.createDataFrame(first, FILES), 0)
     assert len(stream_findings(job)) == 1
     late = spark.createDataFrame([("b.zip", feed("7,2024-01-03,B,1.7,4,"))], FILES)
-    # A run that stops before it commits leaves the tables as they were.
-    job.clean.write(job.clean.read(job.clean.current(), "broker string, bucket int").limit(0), 1)
+    # A run that stops before it is done leaves the tables as they were.
+    spark.read.parquet(f"{tmp_path}/clean/epoch=0").drop("trading_datetime").write.partitionBy("bucket").parquet(f"{tmp_path}/clean/epoch=1")
     assert job.clean_table().count() == 3
     for _ in range(2):  # the second time is a replay
         job.process(late, 1)

@@ -6,6 +6,8 @@ import io
 import json
 import zipfile
 
+from pyspark.sql import functions as F
+
 from landfall.plans import companies, feed_archives, papers
 
 
@@ -111,15 +113,21 @@ def test_merge_batches_one_at_a_time(spark, tmp_path):
     for i, (archive, rows) in enumerate(sorted(days.items())):
         frame = spark.createDataFrame([(archive, *r) for r in rows], cols)
         batches[archive] = cleaning.clean_feed(frame, keep_row_no=True).select(
-            "broker", "stock_id", "trading_datetime", "measure_one", "meta_filename", "row_no")
-        upsert.merge_batch(spark, batches[archive], served, ["meta_filename", "row_no"])
-    first = sorted(tuple(r) for r in upsert.read_served(spark, served, batches["d/2024/01/03/x.zip"].schema).collect())
+            "broker", "stock_id", "trading_datetime", "measure_one", "meta_filename", "row_no", F.lit(archive[2:12]).alias("day"))
+        upsert.merge_batches(batches[archive], served, "day")
+
+    def table():
+        return sorted(tuple(r) for r in upsert.read_served(spark, served, batches[archive].schema, ["meta_filename", "row_no"]).drop("day").collect())
+
+    first = table()
     allrows = spark.createDataFrame([(a, *r) for a, rs in days.items() for r in rs], cols)
     expected = sorted(tuple(r) for r in cleaning.clean_feed(allrows, keep_row_no=True).select(
         "broker", "stock_id", "trading_datetime", "measure_one", "meta_filename", "row_no").collect())
     assert first == expected
-    upsert.merge_batch(spark, batches["d/2024/01/03/x.zip"], served, ["meta_filename", "row_no"])
-    assert sorted(tuple(r) for r in upsert.read_served(spark, served, batches["d/2024/01/03/x.zip"].schema).collect()) == first
+    upsert.merge_batches(batches["d/2024/01/03/x.zip"], served, "day")
+    assert table() == first
+    # The table holds each batch's rows once, however often it was merged.
+    assert spark.read.parquet(served).count() == 6
 
 
 def test_feed_job_twice_gives_the_same_tables(spark, sf0001, tmp_path):
