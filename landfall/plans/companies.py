@@ -147,7 +147,7 @@ def company_lines_job(spark: SparkSession, articles: DataFrame, aliases: DataFra
 
     Writes ``rejects`` (articles without a valid body, with the reason),
     ``companies`` (one row per article and company) and ``lines`` (text files,
-    one folder per article, ordered by company id as text).
+    many articles to a file, ordered by company id as text).
     """
     entities.article_rejects(articles).write.mode("overwrite").parquet(f"{output_root}/rejects")
     rows = entities.companies_from_articles(articles, aliases, profiles)

@@ -52,7 +52,15 @@ def staged_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaning run once, and the bucketing lets the per-series checks (outliers,
     gaps) run without another exchange.
     """
-    return stage_bucketed(clean_loan_rows(spark, base_dir), cleaning.SERIES_KEY, run_dir(spark, "clean_by_series"))
+    return stage_bucketed(clean_loan_rows(spark, base_dir), cleaning.SERIES_KEY, run_dir(spark, "clean_by_series"),
+                          loan_rows(spark, base_dir).count())
+
+
+def written_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All findings, written once: sorting samples its input first, which would run every check twice."""
+    folder = run_dir(spark, "findings")
+    quality.findings_union(staged_clean(spark, base_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def renamed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,13 +149,13 @@ def findings_union(spark, base_dir):
 def feed_validate(spark, base_dir):
     """All findings, written as a table in check order and read back."""
     folder = run_dir(spark, "feed_validate")
-    (quality.findings_union(staged_clean(spark, base_dir)).orderBy(*quality.findings_sort_columns())
+    (written_findings(spark, base_dir).orderBy(*quality.findings_sort_columns())
      .select(F.col("check_rank").cast("int"), "error_type", "error_message").write.parquet(folder))
     return spark.read.parquet(folder)
 
 
 def sort_findings(spark, base_dir):
-    return quality.sort_findings(quality.findings_union(staged_clean(spark, base_dir))).select(
+    return quality.sort_findings(written_findings(spark, base_dir)).select(
         "error_type", "error_message", "position")
 
 

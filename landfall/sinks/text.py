@@ -1,4 +1,4 @@
-"""Text sinks: company lines written one file per article, newline-terminated."""
+"""Text sinks: company lines, newline-terminated, many articles to a file."""
 
 from __future__ import annotations
 
@@ -7,25 +7,20 @@ from pyspark.sql import functions as F
 
 
 def write_company_lines(rows: DataFrame, folder: str) -> None:
-    """Write each article's lines, ordered by company id as text, under ``article_id=<id>``.
+    """Write each article's lines together, ordered by company id as text.
 
-    All lines of one article go to one task and one file, in order; Spark's text
-    writer ends every line with a single newline.
+    A line is the article's id, a tab and the company line. The number of files follows the
+    amount of text, not the number of articles.
     """
-    (rows.select("article_id", "org_perm_id", "line")
-     .repartition("article_id")
-     .sortWithinPartitions("article_id", "org_perm_id")
-     .select("article_id", F.col("line").alias("value"))
-     .write.mode("overwrite").partitionBy("article_id").text(folder))
+    (rows.repartition("article_id").sortWithinPartitions("article_id", "org_perm_id")
+     .select(F.concat(F.coalesce(F.col("article_id").cast("string"), F.lit("")), F.lit("\t"), F.col("line")).alias("value"))
+     .write.mode("overwrite").text(folder))
 
 
 def read_company_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(article_id, line_no, line) read back from ``write_company_lines`` output."""
-    raw = spark.read.text(folder).withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_order", F.monotonically_increasing_id())
-    w = Window.partitionBy("article_id").orderBy("_file", "_order")
-    return raw.select(
-        F.col("article_id").cast("bigint").alias("article_id"),
-        F.row_number().over(w).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    halves = F.split("value", "\t", 2)
+    raw = spark.read.text(folder).select(
+        F.expr("try_cast(substring_index(value, '\t', 1) AS bigint)").alias("article_id"), halves[1].alias("line"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("_place"))
+    return raw.select("article_id", F.row_number().over(Window.partitionBy("article_id").orderBy("_place")).cast("int").alias("line_no"), "line")

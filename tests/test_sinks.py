@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from landfall.operators import quality
+from landfall.sinks import staging
 from landfall.sinks.csv import read_stage_csv, write_stage_csv
 from landfall.sinks.tables import table_load
 from landfall.sinks.text import read_company_lines, write_company_lines
@@ -48,3 +49,23 @@ def test_company_lines_files(spark, tmp_path):
     assert back == [(1, 1, "10,'A',A,NULL"), (1, 2, "9,'B',NULL,NULL"), (2, 1, "8,'C',C,NULL")]
     raw = b"".join(p.read_bytes() for p in sorted((tmp_path / "lines").rglob("part-*")))
     assert raw.count(b"\n") == 3 and not raw.endswith(b"\n\n")
+
+
+def test_articles_share_line_files(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id % 1000 AS article_id", "string(id) AS org_perm_id", "concat(id, ',\ta') AS line")
+    folder = str(tmp_path / "lines")
+    write_company_lines(rows, folder)
+    assert len(list((tmp_path / "lines").glob("part-*"))) <= 8
+    back = {(r["article_id"], r["line_no"]): r["line"] for r in read_company_lines(spark, folder).collect()}
+    assert back == {(a, n + 1): f"{i},\ta" for a in range(1000) for n, i in enumerate(sorted((a, a + 1000, a + 2000), key=str))}
+
+
+def test_stage_grows_with_its_rows_and_leaves_no_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "BUCKET_ROWS", 10)
+    rows = spark.range(200).selectExpr("id % 50 AS k", "id AS v")
+    staged = staging.stage_bucketed(rows, ["k"], str(tmp_path / "stage"), 200)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("landfall_stage_")]
+    counts = staged.groupBy("k").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert len(list((tmp_path / "stage").glob("part-*"))) > 8  # more buckets than cores
+    assert {r["count"] for r in counts.collect()} == {4}
