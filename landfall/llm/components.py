@@ -12,7 +12,8 @@ def component_labels(links: DataFrame, path: str) -> DataFrame:
     Every node of a link first moves its larger neighbours, then its smaller ones, to the
     smallest node it sees, until nothing moves. A node with very many neighbours costs one
     aggregated minimum and a join, never a list. Each round is written under ``path``, which
-    cuts the lineage. No links give no rows.
+    cuts the lineage, and its joins merge, so no table of nodes is gathered in Spark's driver.
+    No links give no rows.
     """
     spark = links.sparkSession
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
@@ -21,9 +22,9 @@ def component_labels(links: DataFrame, path: str) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        large = both.join(lowest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = (large.join(lowest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(lowest.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
         step += 1
         small.write.parquet(f"{path}/{step}")

@@ -81,7 +81,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def links(prints: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints that differ in one or two bits."""
+    """Pairs (a, b) of distinct fingerprints that differ in one or two bits.
+
+    A fingerprint becomes about 32 visits, far more than Spark expects from the size of ``prints``,
+    so the join is told to merge: a broadcast would gather all visits in Spark's driver.
+    """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +102,7 @@ def links(prints: DataFrame) -> DataFrame:
     visits = prints.select("fingerprint").mapInArrow(visit, "anchor long, fingerprint long, home boolean")
     a, b = visits.where("home").alias("a"), visits.alias("b")
     near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    return (a.join(b, (F.col("a.anchor") == F.col("b.anchor")) & (near > 0) & (near <= 2))
+    return (a.join(b.hint("merge"), (F.col("a.anchor") == F.col("b.anchor")) & (near > 0) & (near <= 2))
             .select(F.least("a.fingerprint", "b.fingerprint").alias("a"), F.greatest("a.fingerprint", "b.fingerprint").alias("b"))
             .distinct())
 
@@ -106,12 +110,12 @@ def links(prints: DataFrame) -> DataFrame:
 def components(prints: DataFrame, root: str) -> DataFrame:
     """fingerprint and component_id (the smallest doc_id that links lead to) for ``prints`` (doc_id, fingerprint)."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    labels = component_labels(links(distinct), f"{root}/components")
+    labels = component_labels(links(distinct), f"{root}/components").hint("merge")
     # Only fingerprints with links are in labels; the others are components of their own.
     named = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
     smallest = named.groupBy("label").agg(F.min("first").alias("component_id"))
-    return named.join(smallest, "label").select("fingerprint", "label", "component_id")
+    return named.join(smallest.hint("merge"), "label").select("fingerprint", "label", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -126,7 +130,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     root = run_dir(spark, "simhash")
     fingerprints(docs, shingle).write.parquet(f"{root}/fingerprints")
     prints = spark.read.parquet(f"{root}/fingerprints")
-    return prints.join(components(prints, root), "fingerprint").select(
+    return prints.join(components(prints, root).hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
