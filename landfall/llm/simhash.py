@@ -151,15 +151,15 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     rows = spark.read.parquet(f"{root}/rows")
     components(rows.select("doc_id", F.col("_fingerprint").alias("fingerprint")), root).write.parquet(f"{root}/groups")
     sizes = rows.groupBy(F.col("_fingerprint").alias("fingerprint")).count()
-    groups = spark.read.parquet(f"{root}/groups").join(sizes, "fingerprint")
+    groups = spark.read.parquet(f"{root}/groups").join(sizes.hint("merge"), "fingerprint")
     shared = groups.groupBy("label").agg(F.sum("count").alias("size")).where("size > 1")
-    members = groups.join(shared, "label", "left_semi").select(F.col("fingerprint").alias("_member"), F.col("label").alias("_label"))
+    members = groups.join(shared.hint("merge"), "label", "left_semi").select(F.col("fingerprint").alias("_member"), F.col("label").alias("_label"))
     members.write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
     rows = screened(rows, F.xxhash64("_fingerprint"), members.select(F.xxhash64("_member")))
     order = F.struct((-F.col("doc_id")).alias("id"), F.xxhash64(*docs.columns).alias("rest"))
     # Rows with one fingerprint collapse where they are read, before they meet the rest of their group.
     best = F.max_by(F.struct(F.struct(*docs.columns).alias("row"), order.alias("order")), order).alias("best")
-    alike = rows.where("_wanted").groupBy("_fingerprint").agg(best).join(members, F.col("_fingerprint") == F.col("_member"), "left")
+    alike = rows.where("_wanted").groupBy("_fingerprint").agg(best).join(members.hint("merge"), F.col("_fingerprint") == F.col("_member"), "left")
     chosen = alike.groupBy(F.coalesce("_label", "_fingerprint")).agg(F.max_by("best.row", "best.order").alias("_row"))
     return rows.where("not _wanted").select(*docs.columns).unionByName(chosen.select("_row.*"))
