@@ -3,7 +3,8 @@
 Vectors lie in blocks. A block holds a 16-cell approximation of every component beside
 the exact vectors. A query scans the cells first, which bounds every score from above,
 then reads exact vectors in the order of their bounds until no unread one can enter the
-best k. Query blocks meet every vector block once.
+best k. Query blocks meet every vector block once; vector blocks share shelves, and each
+shelf gets one copy of the queries.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ ship_with_tasks(__name__)
 CELLS = 16
 VECTOR_BLOCK = 4096
 QUERY_BLOCK = 512
+#: Vector blocks on a shelf, of which a task holds one shelf at a time.
+SHELF_BLOCKS = 16
 
 
 def approximate(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,9 +109,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     are compared only with vectors of as many components.
     """
     blocks = vectors.count() // VECTOR_BLOCK + 1
-    files = _packed(vectors, blocks, cells=True)
+    shelves = min(blocks, max(vectors.sparkSession.sparkContext.defaultParallelism, blocks // SHELF_BLOCKS + 1))
+    files = _packed(vectors, blocks, cells=True).withColumn("shelf", F.col("block") % shelves).drop("block")
     asked = _packed(queries, queries.count() // QUERY_BLOCK + 1, cells=False).select(
-        "dims", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+        "dims", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1).cast("long"))).alias("shelf"),
         F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +126,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                     np.frombuffer(row["cells"], dtype=np.uint8).reshape(-1, dims), lower, upper, k)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
 
-    near = asked.join(files, ["dims", "block"]).mapInArrow(search, "query_id long, vec_id long, score long")
+    # Spark takes the copied queries for as small as one copy; merging keeps them out of its driver.
+    near = asked.join(files.hint("merge"), ["dims", "shelf"]).mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
