@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.operators.cleaning import FEED_KEY, keep_first
+from landfall.operators.cleaning import FEED_KEY, SERIES_KEY, dealt, keep_first
 
 
 def merge_batches(rows: DataFrame, served_folder: str, batch: str) -> None:
@@ -23,9 +23,12 @@ def merge_batches(rows: DataFrame, served_folder: str, batch: str) -> None:
      .partitionBy(batch).parquet(served_folder))
 
 
-def read_served(spark: SparkSession, served_folder: str, schema: StructType, order: list[str]) -> DataFrame:
-    """The served table: per feed key the first row in ``order``; ``schema`` is that of the merged rows."""
-    return keep_first(spark.read.schema(schema).parquet(served_folder), FEED_KEY, order)
+def read_served(spark: SparkSession, served_folder: str, schema: StructType, order: list[str], tasks: int | None = None) -> DataFrame:
+    """The served table: per feed key the first row in ``order``; ``schema`` is that of the merged rows.
+
+    With ``tasks`` the rows are dealt out by series over so many tasks.
+    """
+    return keep_first(dealt(spark.read.schema(schema).parquet(served_folder), SERIES_KEY, tasks), FEED_KEY, order)
 
 
 def delivery_day_key(archive_col: str = "archive"):

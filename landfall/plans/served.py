@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators import cleaning, quality, upsert
 from landfall.plans import feed_tables, papers
-from landfall.session import run_dir
+from landfall.session import run_dir, tasks_for
 from landfall.sinks.csv import read_stage_csv, write_stage_csv
 from landfall.sinks.tables import table_load as load_table
 
@@ -42,8 +42,9 @@ def feed_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     Each day's rows are cleaned by the feed rules on their own and merged as a batch of their own.
     """
     rows = feed_tables.loan_rows(spark, base_dir).withColumn("delivery_day", upsert.delivery_day_key())
-    clean = cleaning.clean_feed(rows, carry=["delivery_day"], keep_row_no=True, extra_key=["delivery_day"])
+    tasks = tasks_for(spark, rows.count())
+    clean = cleaning.clean_feed(rows, carry=["delivery_day"], keep_row_no=True, extra_key=["delivery_day"], tasks=tasks)
     folder = run_dir(spark, "feed_upsert")
     upsert.merge_batches(clean, folder, "delivery_day")
-    return upsert.read_served(spark, folder, clean.schema, UPSERT_ORDER).select(
+    return upsert.read_served(spark, folder, clean.schema, UPSERT_ORDER, tasks).select(
         "broker", "stock_id", "trading_datetime", "measure_one", "measure_two", F.col("meta_filename").alias("source_archive"))
