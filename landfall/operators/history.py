@@ -5,40 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.cleaning import FEED_KEY, MEASURES
-from landfall.session import run_dir
+from landfall.operators.cleaning import FEED_KEY, MEASURES, dealt
 
 
-def revisions(rows: DataFrame) -> DataFrame:
+def revisions(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Versions of each broker, stock and day in ``rows`` (renamed feed rows with meta_filename and row_no).
 
     Rows stand in file order. A version starts where a measure differs from the row before;
     nulls equal each other. One row per version: the key, version (from 1), the measures,
     brought_by, replaced_by (null for the last one) and n_rows.
 
-    Changes are counted inside each delivery first, then deliveries are chained, so the rows of
-    a very frequent key are spread over its deliveries.
+    Rows are dealt out and sorted once (over ``tasks`` tasks, when given): a version's number,
+    length and successor all follow from the rows that start one. A very frequent key is read
+    through in order by one task, which spills what it can't hold.
     """
-    spark = rows.sparkSession
+    key = Window.partitionBy(*FEED_KEY)
+    in_order = key.orderBy("meta_filename", "row_no")
     value = F.struct(*MEASURES)
-    inside = Window.partitionBy(*FEED_KEY, "meta_filename").orderBy("row_no")
-    first = F.row_number().over(inside) == 1
-    changed = (~first & ~value.eqNullSafe(F.lag(value).over(inside))).cast("long")
-    folder = run_dir(spark, "history")
-    (rows.select(*FEED_KEY, *MEASURES, "meta_filename", "row_no", changed.alias("changed"))
-     .withColumn("changes", F.sum("changed").over(inside.rowsBetween(Window.unboundedPreceding, 0))).write.parquet(folder))
-    rows = spark.read.parquet(folder)
-
-    deliveries = rows.groupBy(*FEED_KEY, "meta_filename").agg(
-        F.min_by(value, "row_no").alias("opening"), F.max_by(value, "row_no").alias("closing"), F.max("changes").alias("within"))
-    chain = Window.partitionBy(*FEED_KEY).orderBy("meta_filename")
-    new = ((F.row_number().over(chain) == 1) | ~F.col("opening").eqNullSafe(F.lag("closing").over(chain))).cast("long")
-    earlier = F.coalesce(F.sum("within").over(chain.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = deliveries.withColumn("new", new).select(
-        *FEED_KEY, "meta_filename", (F.sum("new").over(chain.rowsBetween(Window.unboundedPreceding, 0)) + earlier).alias("before"))
-
-    versions = (rows.join(starts, [*FEED_KEY, "meta_filename"]).withColumn("version", F.col("before") + F.col("changes"))
-                .groupBy(*FEED_KEY, "version").agg(F.min(F.struct("meta_filename", "row_no", *MEASURES)).alias("start"), F.count(F.lit(1)).alias("n_rows")))
-    following = versions.select(*FEED_KEY, (F.col("version") - 1).alias("version"), F.col("start.meta_filename").alias("replaced_by"))
-    return versions.join(following, [*FEED_KEY, "version"], "left").select(
-        *FEED_KEY, F.col("version").cast("int"), *(f"start.{m}" for m in MEASURES), F.col("start.meta_filename").alias("brought_by"), "replaced_by", "n_rows")
+    place = F.row_number().over(in_order)
+    starts = (
+        dealt(rows.select(*FEED_KEY, *MEASURES, "meta_filename", "row_no"), FEED_KEY, tasks)
+        .select("*", place.alias("place"), F.count(F.lit(1)).over(key).alias("rows_of_key"),
+                ((place == 1) | ~value.eqNullSafe(F.lag(value).over(in_order))).alias("starts"))
+        .where("starts")
+    )
+    by_place = key.orderBy("place")
+    following = F.coalesce(F.lead("place").over(by_place), F.col("rows_of_key") + 1)
+    return starts.select(
+        *FEED_KEY, F.row_number().over(by_place).alias("version"), *MEASURES, F.col("meta_filename").alias("brought_by"),
+        F.lead("meta_filename").over(by_place).alias("replaced_by"), (following - F.col("place")).alias("n_rows"))
