@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall._shipping import ship_with_tasks
-from landfall.llm.words import STOPS, SYMBOLS
+from landfall.llm.words import STOPS, SYMBOLS, cut_pieces, distinct_ids, join_pieces, merge_words, portions
 from landfall.llm.workers import kept
 
 ship_with_tasks(__name__)
@@ -33,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 FREQUENT_EVERY = 1_000_000
 #: Distinct words a task counts, or a worker remembers, before it starts afresh (about 250 bytes each).
 REMEMBERED = 500_000
-#: Texts that are encoded or decoded together.
+#: Texts that are decoded together.
 TEXTS = 300
 #: Longer words, in bytes, are left out of the lexicon.
 LONG_WORD = 64
@@ -56,6 +56,10 @@ class Vocabulary:
             self.tokens[number] = token.encode()
         self.model = Tokenizer.from_str(tokenizer_json).model
 
+    def token_bytes(self) -> pa.Array:
+        """The bytes of each id."""
+        return pa.array(self.tokens, pa.large_binary())
+
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word by its merges alone, as 32-bit little-endian bytes."""
         merged = self.model.tokenize
@@ -172,7 +176,7 @@ def split_piece(piece: str, split: Callable[[str], list[str]]) -> list[str]:
 
 
 class LexiconEncoder:
-    """Encodes whole texts; remembers the ids of space-delimited pieces."""
+    """Encodes whole texts; remembers the ids of words."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         import regex
@@ -180,7 +184,12 @@ class LexiconEncoder:
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.split = regex.compile(SPLIT).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-        self.pieces: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start afresh with the special tokens alone."""
+        self.known: dict[str, bytes] = {}  # words of letters
+        self.rest = {w: pack("<i", n) for w, n in self.vocabulary.special.items()}
 
     def words(self, text: str) -> list[str]:
         """A text split as the tokenizer splits it, special tokens whole."""
@@ -190,34 +199,41 @@ class LexiconEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as 32-bit little-endian bytes."""
-        # Cut before single spaces and around single line ends, where splitting starts afresh.
-        cut = [t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if t else [] for t in texts]
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        new = set().union(*cut).difference(self.pieces)
-        plain = {x for x in new if x[x[:1] == " ":].isalpha()}  # one word each
-        new -= plain
-        unsafe = {x for x in new if x != "\n" and not is_self_contained(x)}
-        whole = {n: self.words(t) for n, (t, own) in enumerate(zip(texts, cut))
-                 if t and ("\0" in t or unsafe and not unsafe.isdisjoint(own))}
-        added = {x: split_piece(x, self.words) for x in new - unsafe}
-        ids = self.word_ids(plain.union(*added.values(), *whole.values()))
-        self.pieces.update((x, ids[x]) for x in plain)
-        self.pieces.update((x, b"".join([ids[w] for w in own])) for x, own in added.items())
-        return [b"".join([ids[w] for w in whole[n]] if n in whole else map(self.pieces.__getitem__, own)) for n, own in enumerate(cut)]
-
-    def word_ids(self, words: set[str]) -> dict[str, bytes]:
-        ids = {w: np.array([n], "<i4").tobytes() for w, n in self.vocabulary.special.items()}
-        distinct = list(words.difference(ids))
-        as_bytes = [w.encode() for w in distinct]
-        numbers = self.lexicon.find(as_bytes)
-        unseen = np.flatnonzero(numbers < 0).tolist()
-        for n, own in zip(unseen, self.vocabulary.merge([as_bytes[n] for n in unseen])):
-            ids[distinct[n]] = own
-        for n in np.flatnonzero(numbers >= 0).tolist():
-            ids[distinct[n]] = self.lexicon.entry(numbers[n])
+        ids, stops = self.encode_all(pa.array(texts, pa.string()))
+        return [ids[a:b].tobytes() for a, b in zip(stops[:-1], stops[1:])]
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts end to end, and where each text's ids stop (from 0)."""
+        return join_pieces(texts, self.piece_ids, self.whole)
+
+    def piece_ids(self, pieces: list[str]) -> list[bytes | None]:
+        """Ids of distinct pieces, None for those that are split differently in some texts."""
+        if len(self.known) + len(self.rest) > REMEMBERED:
+            self.forget()
+        ids, fresh = distinct_ids(pieces, self.known, self.word_ids, self.other)
+        self.known.update(fresh)
         return ids
 
+    def other(self, piece: str) -> bytes | None:
+        """Ids of a piece that is more than one word of letters."""
+        return self.whole(piece) if piece == "\n" or is_self_contained(piece) else None
+
+    def whole(self, text: str) -> bytes:
+        """Ids of a text split as a whole."""
+        words = self.words(text)
+        new = set(words).difference(self.known, self.rest)
+        letters = [w for w in new if w[w[:1] == " ":].isalpha()]
+        self.known.update(zip(letters, self.word_ids(letters)))
+        rest = list(new.difference(letters))
+        self.rest.update(zip(rest, self.vocabulary.merge([w.encode() for w in rest])))
+        return b"".join([self.rest.get(w) or self.known[w] for w in words])
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters: from the lexicon, or merged."""
+        numbers = self.lexicon.find([w.encode() for w in words]).tolist()
+        merged = iter(merge_words(self.vocabulary.model.tokenize, [w for w, n in zip(words, numbers) if n < 0]))
+        return [next(merged) if n < 0 else self.lexicon.entry(n) for n in numbers]
+
 
 def frequent_words(docs: DataFrame, every: int = FREQUENT_EVERY) -> list[str]:
     """Words, as the tokenizer splits them, that ``docs`` (text) hold once in ``every`` bytes or more often.
@@ -230,26 +246,25 @@ def frequent_words(docs: DataFrame, every: int = FREQUENT_EVERY) -> list[str]:
         import regex
 
         split = regex.compile(SPLIT).findall
-        pieces: Counter[str] = Counter()
+        found: Counter[str] = Counter()
 
         def words() -> pa.RecordBatch:
-            found: Counter[str] = Counter()
-            for piece, times in pieces.items():
-                for word in split_piece(piece, split):
-                    found[word] += times
-            pieces.clear()
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+            rows = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
                                               names=["word", "times"])
+            found.clear()
+            return rows
 
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                # Cutting before spaces is near enough for counts; encoding is exact in any case.
-                pieces.update((text or "").replace(" ", "\0 ").split("\0"))
-                if len(pieces) > REMEMBERED:
-                    yield words()
+        for batch in portions(batches):
+            # Cutting before spaces is near enough for counts; encoding is exact in any case.
+            numbers, _, pieces = cut_pieces(batch.column(1))
+            for piece, times in zip(pieces, np.bincount(numbers, minlength=len(pieces)).tolist()):
+                for word in split_piece(piece, split):
+                    found[word] += times
+            if len(found) > REMEMBERED:
+                yield words()
         yield words()
 
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, times long")
+    counted = docs.select(F.lit(None).cast("long"), F.col("text").cast("string")).mapInArrow(count, "word string, times long")
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     frequent = (counted.where(F.octet_length("word") <= LONG_WORD).groupBy("word").agg(F.sum("times").alias("times"))
                 .where(F.col("times") >= size / every))
@@ -257,25 +272,24 @@ def frequent_words(docs: DataFrame, every: int = FREQUENT_EVERY) -> list[str]:
 
 
 def encoded(batches: Iterator[pa.RecordBatch], encoder: LexiconEncoder) -> Iterator[pa.RecordBatch]:
-    """Batches (doc_id, ids) of batches (doc_id, text), a few hundred texts at a time."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS):
-            own = batch.slice(at, TEXTS)
-            ids = encoder.encode(own.column(1).to_pylist())
-            stops = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            yield pa.RecordBatch.from_arrays([own.column(0), pa.ListArray.from_arrays(
-                pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))], names=["doc_id", "ids"])
+    """Batches (doc_id, ids) of batches (doc_id, text), some megabytes of text at a time."""
+    for batch in portions(batches):
+        ids, stops = encoder.encode_all(batch.column(1))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids))],
+                                         names=["doc_id", "ids"])
 
 
-def decoded(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """Batches (doc_id, ids, text) of batches (doc_id, ids)."""
+def decoded(batches: Iterator[pa.RecordBatch], tokens: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Batches (doc_id, ids, text) of batches (doc_id, ids); ``tokens`` holds each id's bytes."""
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS):
             own = batch.slice(at, TEXTS)
             lists = own.column("ids")
-            values, stops = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [b"".join(map(tokens.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")
-                     for a, b in zip(stops[:-1], stops[1:])]
+            stops = lists.offsets.to_numpy()
+            joined = tokens.take(lists.values.slice(stops[0], stops[-1] - stops[0]))
+            ends = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)[stops - stops[0]]
+            held = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+            texts = [held[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays([own.column("doc_id"), lists, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
 
@@ -295,7 +309,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, words: list[str], dec
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(name, lambda: LexiconEncoder(Vocabulary(shared.value[0]), Lexicon(shared.value[1])))
         ids = encoded(batches, encoder)
-        return decoded(ids, encoder.vocabulary.tokens) if decode else ids
+        return decoded(ids, encoder.vocabulary.token_bytes()) if decode else ids
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id long, ids array<int>" + ", text string" * decode)
@@ -307,6 +321,6 @@ def decode_documents(ids: DataFrame, tokenizer_json: str) -> DataFrame:
     name = "tokens_" + hashlib.sha1(tokenizer_json.encode()).hexdigest()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return decoded(batches, kept(name, lambda: Vocabulary(shared.value).tokens))
+        return decoded(batches, kept(name, lambda: Vocabulary(shared.value).token_bytes()))
 
     return ids.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

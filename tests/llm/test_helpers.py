@@ -47,6 +47,18 @@ def test_lexicon_ids_are_the_tokenizers(known):
         assert np.frombuffer(ids, "<i4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_word_is_merged_once_whatever_follows_it():
+    held = words.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = bpe_lexicon.LexiconEncoder(bpe_lexicon.Vocabulary(held), bpe_lexicon.Lexicon(bpe_lexicon.compile_lexicon({})))
+    merged = []
+    word_ids = encoder.word_ids
+    encoder.word_ids = lambda new: merged.extend(new) or word_ids(new)
+    # Made-up words.
+    encoder.encode(["so qua, qua. qua", "a qua!? vex;"])
+    encoder.encode(["no vex, qua:"])
+    assert sorted(merged) == [" qua", " vex", "a", "no", "so"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 5000])
 def test_fuse_filter_has_no_false_negatives(n):
     rng = np.random.default_rng(n)
