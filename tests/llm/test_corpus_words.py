@@ -180,3 +180,18 @@ def test_pairs_in_tiles():
     first, second, times, places = collocations.count_pairs(a, b)
     assert dict(zip(zip(first.tolist(), second.tolist()), times.tolist())) == Counter(zip(a.tolist(), b.tolist())) and len(first) == len(set(zip(first, second)))
     assert (first[places] == a).all() and (second[places] == b).all()
+
+
+def test_counts_travel_packed(spark, rows):
+    docs = table(spark, rows)
+    blocks = collocations.word_blocks(docs, 3).cache()
+    held = blocks.where("part is null").count()
+    numbered = collocations.numbered_items(blocks, 3, 3, True)
+    pairs = collocations.next_blocks(blocks, numbered, 3, False).cache()
+    # However many items a block holds, it sends and gets one row for each part.
+    for sent in (blocks, pairs):
+        assert sent.where("part is not null").count() <= 3 * held < sent.where("part is not null").agg({"n": "sum"}).first()[0]
+    assert numbered.where("block is not null").count() <= 3 * held
+    numbers = np.array([0, -1, 1 << 40, 7] * 5000)
+    assert (collocations.unpacked(collocations.packed(numbers)) == numbers).all() and len(collocations.packed(numbers)) < len(numbers)
+    assert len(collocations.unpacked(collocations.packed(numbers[:0]))) == 0
