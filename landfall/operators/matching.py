@@ -4,8 +4,8 @@ Texts are lower-cased and split at every character that is not a Unicode letter
 or digit. A phrase matches where its tokens occur as a consecutive run of a
 document's tokens. Matching is an equi-join: every document emits its n-grams
 for exactly the token lengths that occur in the dictionary, and the grams are
-joined to the dictionary on their text. The dictionary side is broadcast only
-when a bounded count proves it small.
+joined to the dictionary on their text. Most grams are in no dictionary; those
+whose hash no phrase has are dropped where they arise, before the join moves them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
-
+#: Different hashes by which grams are screened; bounds what is broadcast, however many phrases there are.
+SLOTS = 1 << 24
 
 
 def tokens(text) -> Column:
@@ -57,7 +58,17 @@ def doc_grams(docs: DataFrame, text_col: str, keys: list[str], lengths: list[int
         return docs.sparkSession.createDataFrame([], docs.select(*keys).schema).select(
             *keys, F.lit(0).alias("_start"), F.lit(0).alias("_len"), F.lit("").alias("_gram")).limit(0)
     all_grams = F.flatten(F.array(*[grams_of(n) for n in lengths])) if len(lengths) > 1 else grams_of(lengths[0])
-    return docs.select(*keys, tokens(text_col).alias("_t")).select(*keys, F.inline(all_grams))
+    # An outer generator: for others Spark first tests for empty lists, and would split the text again for every gram.
+    return docs.select(*keys, tokens(text_col).alias("_t")).select(*keys, F.inline_outer(all_grams)).where("_gram is not null")
+
+
+def in_some_phrase(grams: DataFrame, table: DataFrame) -> DataFrame:
+    """``grams`` without most of those that ``table`` doesn't hold; none that it holds is lost."""
+    def slot() -> Column:
+        return F.pmod(F.xxhash64("_gram"), F.lit(SLOTS)).alias("_slot")
+
+    held = table.select(slot()).distinct()
+    return grams.withColumn("_slot", slot()).join(F.broadcast(held), "_slot", "left_semi").drop("_slot")
 
 
 def match_phrases(docs: DataFrame, text_col: str, doc_keys: list[str],
@@ -66,7 +77,7 @@ def match_phrases(docs: DataFrame, text_col: str, doc_keys: list[str],
     table = phrase_table(phrases, phrase_text_col, phrase_keys)
     lengths = phrase_lengths(table)
     grams = doc_grams(docs, text_col, doc_keys, lengths)
-    return grams.join(table, ["_gram", "_len"]).select(
+    return in_some_phrase(grams, table).join(table, ["_gram", "_len"]).select(
         *doc_keys, *phrase_keys, "_start", "_len")
 
 

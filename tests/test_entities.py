@@ -140,3 +140,13 @@ def test_paper_archive_statuses(spark):
     assert got == {"ok.zip": ("ok", "ok"), "nomatch.zip": ("ok", "no_matching_member"),
                    "keys.zip": ("ok", "missing_keys"), "bad.zip": ("malformed_member", "malformed_member"),
                    "none.zip": ("no_json_member", "no_json_member"), "x.zip.part": ("not_zip_path", "not_zip_path")}
+
+
+def test_words_of_no_phrase_stay_behind(spark):
+    from landfall.operators import matching
+
+    docs = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(500)) + " Acme Corp"), (2, ""), (3, None)], "id int, text string")
+    table = matching.phrase_table(spark.createDataFrame([("Acme Corp", "10"), ("acme", "11")], "alias string, code string"), "alias", ["code"])
+    grams = matching.doc_grams(docs, "text", ["id"], [1, 2])
+    moved = [r["_gram"] for r in matching.in_some_phrase(grams, table).collect()]
+    assert grams.count() == 502 + 501 and {"acme", "acme corp"} <= set(moved) and len(moved) < 10
